@@ -236,7 +236,9 @@ VOTE_SCHEMA = "target string, key string, votes int"
 
 def _score_group(users: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
     if users.empty or models.empty:
-        return pd.DataFrame({"target": [], "key": [], "votes": []})
+        return pd.DataFrame(
+            {"target": pd.Series([], dtype=object), "key": pd.Series([], dtype=object), "votes": pd.Series([], dtype="int32")}
+        )
     keys = users["key"].to_numpy()
     out_t, out_k, out_v = [], [], []
     dense = {}

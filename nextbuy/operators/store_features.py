@@ -76,12 +76,6 @@ def sorted_stores(orders: DataFrame) -> DataFrame:
     return s.select("storeid", F.row_number().over(w).cast("int").alias("position"))
 
 
-def observed_stores(lag_counts: DataFrame, stores: list[str] = STORES) -> list[str]:
-    """Modelled stores with any counted activity, in store order (a list of at most 13 ids)."""
-    seen = {r[0] for r in lag_counts.select("storeid").distinct().collect()}
-    return [s for s in stores if s in seen]
-
-
 def feature_names(stores: list[str], lags=LAGS, sources=SOURCES) -> list[str]:
     """Feature columns in their fixed order: store, then lag, then source."""
     return [feature_column(s, lag, src) for s in stores for lag in lags for src in sources]
@@ -105,8 +99,7 @@ def store_training_table(activity: DataFrame, anchor: dt.date = LABEL_MONTH, sto
 
     Users come from the feature side: a buyer with no earlier activity has no row.
     """
-    counts = store_lag_counts(activity, anchor)
-    feats = wide_features(counts, observed_stores(counts, stores))
+    feats = wide_features(store_lag_counts(activity, anchor), stores)
     labels = store_purchase_labels(activity, anchor)
     ys = labels.groupBy("userid").agg(
         *[F.max(F.when(F.col("storeid") == s, F.lit(1))).alias(label_column(s)) for s in stores]
@@ -119,8 +112,7 @@ def store_training_table(activity: DataFrame, anchor: dt.date = LABEL_MONTH, sto
 
 def store_scoring_table(activity: DataFrame, anchor: dt.date = add_months(LABEL_MONTH, 1), stores: list[str] = STORES) -> DataFrame:
     """The same features over the three months before the scoring anchor."""
-    counts = store_lag_counts(activity, anchor)
-    return wide_features(counts, observed_stores(counts, stores))
+    return wide_features(store_lag_counts(activity, anchor), stores)
 
 
 def feature_columns(table: DataFrame) -> list[str]:

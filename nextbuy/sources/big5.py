@@ -8,7 +8,7 @@ is switched on only while the expressions are created (see
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.workspace import session_conf
@@ -34,10 +34,10 @@ def decode_checked(df: DataFrame, binary_col: str, text_col: str = "text", ok_co
     return out
 
 
-def encode_strict(df: DataFrame, c: str | Column) -> Column:
-    """BIG5 bytes of a text column; evaluating it fails on a character BIG5 cannot encode."""
+def with_big5_bytes(df: DataFrame, c: str, out: str) -> DataFrame:
+    """Add the BIG5 bytes of a text column; evaluating them fails on a character BIG5 cannot encode."""
     with session_conf(df.sparkSession, _LEGACY):
-        return F.encode(F.col(c) if isinstance(c, str) else c, CHARSET)
+        return df.withColumn(out, F.encode(F.col(c), CHARSET))
 
 
 def write_big5_lines(df: DataFrame, path: str, line_col: str = "line", order_by: str | None = None) -> None:
@@ -49,8 +49,9 @@ def write_big5_lines(df: DataFrame, path: str, line_col: str = "line", order_by:
     An empty input writes no lines.
     """
     spark = df.sparkSession
-    guard = encode_strict(df, line_col)
-    out = df.select(F.when(F.length(guard) >= 0, F.col(line_col)).alias("value"), *([order_by] if order_by else []))
+    with session_conf(spark, _LEGACY):
+        guard = F.encode(F.col(line_col), CHARSET)
+        out = df.select(F.when(F.length(guard) >= 0, F.col(line_col)).alias("value"), *([order_by] if order_by else []))
     if order_by:
         out = out.orderBy(order_by)
     out = out.select("value")
