@@ -165,6 +165,7 @@ MODEL_SCHEMA = "grp string, target string, bag int, n_features int, n_nodes long
 
 def _fit_group(seed: int, n_trees: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ex", kind="stable").reset_index(drop=True)
         target, bag, grp = pdf["target"].iloc[0], int(pdf["bag"].iloc[0]), pdf["grp"].iloc[0]
         p = int(pdf["n_features"].iloc[0])
         X = trees.dense_matrix(pdf["idx"].tolist(), pdf["val"].tolist(), p)
@@ -184,15 +185,29 @@ def _fit_group(seed: int, n_trees: int):
     return fit
 
 
-def fit_bag_forests(bag_rows: DataFrame, seed: int, n_trees: int = trees.TREES) -> DataFrame:
-    """One forest per (target, bag) on rows ``grp, target, bag, label, idx, val, n_features``.
+def compute_partitions(spark, n_groups: int, per_core: int = 4) -> int:
+    """Tasks for a compute-bound grouped step: a few per core, never more than the groups."""
+    return max(1, min(int(n_groups), spark.sparkContext.defaultParallelism * per_core))
+
+
+def fit_bag_forests(bag_rows: DataFrame, seed: int, n_trees: int = trees.TREES, n_bags: int | None = None) -> DataFrame:
+    """One forest per (target, bag) on rows ``grp, target, bag, ex, label, idx, val, n_features``.
+
+    ``ex`` identifies the example; rows are ordered by it before the bootstrap,
+    so a forest does not depend on the order in which the shuffle delivers rows.
 
     Spark shuffles the bag rows by (target, bag) and each group's forest is
-    fitted in its task. A bag must fit in a task's memory; larger bags belong
-    to :func:`fit_large_bags`.
+    fitted in its task. The rows are few bytes but much compute, so they are
+    hash-partitioned into a fixed number of tasks (a few per core) that
+    adaptive execution does not merge. A bag must fit in a task's memory;
+    larger bags belong to :func:`fit_large_bags`.
     """
-    ship_code(bag_rows.sparkSession)
-    return bag_rows.groupBy("target", "bag").applyInPandas(_fit_group(seed, n_trees), MODEL_SCHEMA)
+    spark = bag_rows.sparkSession
+    ship_code(spark)
+    if n_bags is None:
+        n_bags = bag_rows.select("target", "bag").distinct().count()
+    spread = bag_rows.repartition(compute_partitions(spark, n_bags), "target", "bag")
+    return spread.groupBy("target", "bag").applyInPandas(_fit_group(seed, n_trees), MODEL_SCHEMA)
 
 
 def fit_large_bags(bag_rows: DataFrame, bag_keys: list[tuple[str, int]], seed: int, model_dir: str, n_trees: int = trees.TREES) -> DataFrame:
@@ -246,7 +261,7 @@ def _score_group(users: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
         votes = np.zeros(len(users), dtype=np.int64)
         for blob in grp_models["model"]:
             forest = trees.load_forest(bytes(blob))
-            p = forest[1]
+            p = forest.n_features
             if p not in dense:
                 dense[p] = trees.dense_matrix(users["idx"].tolist(), users["val"].tolist(), p)
             votes += trees.predict_forest(forest, dense[p])
@@ -261,6 +276,7 @@ def score_forests(
     models: DataFrame,
     users_per_task: int = 20000,
     nodes_per_task: int = 2_000_000,
+    min_users_per_task: int = 256,
 ) -> DataFrame:
     """Votes of every forest of a group's targets for every user of that group.
 
@@ -277,8 +293,17 @@ def score_forests(
     chunks = meta.withColumn(
         "chunk", ((F.sum("n_nodes").over(w) - F.col("n_nodes")) / F.lit(nodes_per_task)).cast("int")
     ).select("grp", "target", "bag", "chunk")
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    n = F.count(F.lit(1))
+    # At least one bucket per core while buckets keep min_users_per_task users; more as groups grow.
     n_buckets = users.groupBy("grp").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(users_per_task))).cast("int").alias("nb")
+        F.greatest(
+            F.lit(1),
+            F.ceil(n / F.lit(users_per_task)),
+            F.least(F.lit(cores), F.ceil(n / F.lit(min_users_per_task))),
+        )
+        .cast("int")
+        .alias("nb")
     )
     bucketed = users.join(F.broadcast(n_buckets), ["grp"]).withColumn(
         "bucket", F.pmod(F.xxhash64("key"), F.col("nb")).cast("int")
@@ -297,6 +322,10 @@ def score_forests(
             "model",
         )
     )
+    n_tasks = group_chunks.join(F.broadcast(n_buckets), ["grp"]).agg(F.sum("nb")).first()[0] or 1
+    parts = compute_partitions(users.sparkSession, n_tasks)
+    left = left.repartition(parts, "grp", "chunk", "bucket")
+    right = right.repartition(parts, "m_grp", "m_chunk", "m_bucket")
     votes = (
         left.groupBy("grp", "chunk", "bucket")
         .cogroup(right.groupBy("m_grp", "m_chunk", "m_bucket"))

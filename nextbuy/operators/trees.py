@@ -8,7 +8,8 @@ The forest follows the usual random-forest recipe: bootstrap samples, Gini
 splits over ``floor(sqrt(p))`` randomly chosen features per node, trees grown
 until their leaves are pure or cannot be split, and a majority vote of the
 trees (an even split votes 0). A leaf with an even class split takes a class
-drawn from the tree's seeded generator, so scoring is deterministic.
+drawn from the forest's seeded generator at fit time, so scoring is
+deterministic.
 """
 
 from __future__ import annotations
@@ -43,109 +44,189 @@ def dense_matrix(idx_lists, val_lists, n_features: int) -> np.ndarray:
     return X
 
 
-def _best_split(Xn: np.ndarray, y: np.ndarray, rng: np.random.Generator, mtry: int):
-    m, p = Xn.shape
-    feats = rng.choice(p, size=min(mtry, p), replace=False)
-    sub = Xn[:, feats]
-    order = np.argsort(sub, axis=0, kind="stable")
-    xs = np.take_along_axis(sub, order, axis=0)
+class _Nodes:
+    """Growable node arrays shared by all trees of a forest (node ``t`` is the root of tree ``t``)."""
+
+    def __init__(self, roots: int):
+        cap = max(64, 4 * roots)
+        self.feat = np.full(cap, -1, dtype=np.int32)
+        self.thr = np.zeros(cap, dtype=np.float64)
+        self.left = np.full(cap, -1, dtype=np.int32)
+        self.right = np.full(cap, -1, dtype=np.int32)
+        self.cls = np.zeros(cap, dtype=np.int8)
+        self.n = roots
+
+    def add(self, count: int) -> np.ndarray:
+        need = self.n + count
+        if need > len(self.feat):
+            cap = max(need, 2 * len(self.feat))
+            for name, fill in (("feat", -1), ("thr", 0.0), ("left", -1), ("right", -1), ("cls", 0)):
+                old = getattr(self, name)
+                grown = np.full(cap, fill, dtype=old.dtype)
+                grown[: len(old)] = old
+                setattr(self, name, grown)
+        ids = np.arange(self.n, need)
+        self.n = need
+        return ids
+
+
+def _split_level(X, rows, y, node_of, n_nodes, cnt, pos, rng, mtry):
+    """Best Gini split of every node of one level: (feature, threshold, impurity) per node.
+
+    ``node_of`` gives each sample's local node (0..n_nodes-1); every node holds
+    both classes. Each node draws ``mtry`` features. All drawn columns are
+    sorted at once by the exact integer key (node, rank of value), and the
+    split impurity is evaluated at every position of every column together.
+    """
+    p = X.shape[1]
+    k = min(mtry, p)
+    m = len(rows)
+    draws = rng.random((n_nodes, p))
+    F = np.argpartition(draws, k - 1, axis=1)[:, :k] if k < p else np.argsort(draws, axis=1)
+    V = X[rows[:, None], F[node_of]]
+    rank = np.argsort(np.argsort(V, axis=0, kind="stable"), axis=0)
+    order = np.argsort(node_of[:, None] * m + rank, axis=0)
+    cols = np.arange(k)[None, :]
+    vs = V[order, cols]
     ys = y[order]
-    pos = float(y.sum())
-    left_pos = np.cumsum(ys, axis=0)[:-1]
-    n_left = np.arange(1, m, dtype=np.float64)[:, None]
-    n_right = m - n_left
-    right_pos = pos - left_pos
-    impurity = left_pos * (n_left - left_pos) / n_left + right_pos * (n_right - right_pos) / n_right
-    impurity = np.where(xs[1:] > xs[:-1], impurity, np.inf)
-    j = int(np.argmin(impurity))
-    i, k = divmod(j, impurity.shape[1])
-    best = impurity[i, k]
-    if not np.isfinite(best) or best >= pos * (m - pos) / m - 1e-12:
-        return None
-    return int(feats[k]), float((xs[i, k] + xs[i + 1, k]) / 2.0)
-
-
-def _grow_tree(X: np.ndarray, y: np.ndarray, rng: np.random.Generator, mtry: int):
-    feat, thr, left, right, cls = [-1], [0.0], [-1], [-1], [0]
-    stack = [(0, np.arange(len(y)))]
-    while stack:
-        node, rows = stack.pop()
-        yy = y[rows]
-        m, pos = len(rows), int(yy.sum())
-        split = None if pos in (0, m) else _best_split(X[rows], yy, rng, mtry)
-        if split is None:
-            cls[node] = 1 if 2 * pos > m else 0 if 2 * pos < m else int(rng.integers(2))
-            continue
-        f, t = split
-        go_left = X[rows, f] <= t
-        base = len(feat)
-        feat += [-1, -1]
-        thr += [0.0, 0.0]
-        left += [-1, -1]
-        right += [-1, -1]
-        cls += [0, 0]
-        feat[node], thr[node], left[node], right[node] = f, t, base, base + 1
-        stack.append((base, rows[go_left]))
-        stack.append((base + 1, rows[~go_left]))
-    return (
-        np.asarray(feat, dtype=np.int32),
-        np.asarray(thr, dtype=np.float64),
-        np.asarray(left, dtype=np.int32),
-        np.asarray(right, dtype=np.int32),
-        np.asarray(cls, dtype=np.int8),
-    )
+    counts = cnt.astype(np.int64)
+    starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
+    nd = np.repeat(np.arange(n_nodes), counts)
+    csum = np.cumsum(ys, axis=0)
+    before = csum[starts] - ys[starts]
+    left_pos = (csum - before[nd]).astype(np.float64)
+    n_left = (np.arange(m) - starts[nd] + 1).astype(np.float64)[:, None]
+    n_right = cnt[nd][:, None] - n_left
+    right_pos = pos[nd][:, None] - left_pos
+    valid = np.broadcast_to(n_right > 0, (m, k)).copy()
+    valid[:-1] &= vs[1:] > vs[:-1]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        imp = left_pos * (n_left - left_pos) / n_left + right_pos * (n_right - right_pos) / n_right
+    imp[~valid] = np.inf
+    mins = np.minimum.reduceat(imp, starts, axis=0)
+    jbest = mins.argmin(axis=1)
+    best_imp = mins[np.arange(n_nodes), jbest]
+    picked = imp[np.arange(m), jbest[nd]]
+    hit = np.flatnonzero(np.isfinite(picked) & (picked == best_imp[nd]))[::-1]
+    first = np.zeros(n_nodes, dtype=np.int64)
+    first[nd[hit]] = hit
+    best_feat = np.where(np.isfinite(best_imp), F[np.arange(n_nodes), jbest], -1)
+    at = np.minimum(first, m - 2) if m > 1 else first
+    best_thr = (vs[at, jbest] + vs[np.minimum(at + 1, m - 1), jbest]) / 2.0
+    return best_feat, best_thr, best_imp
 
 
 def fit_forest(X: np.ndarray, y: np.ndarray, rng: np.random.Generator, n_trees: int = TREES) -> bytes:
-    """Fit a forest on a dense matrix and 0/1 labels; return it serialized."""
+    """Fit a forest on a dense matrix and 0/1 labels; return it serialized.
+
+    Trees are grown level by level, all trees at once: each level splits every
+    open node of every tree in a handful of vectorized steps.
+    """
     n, p = X.shape
     mtry = max(1, int(np.floor(np.sqrt(p))))
-    trees = []
-    for _ in range(n_trees):
-        boot = rng.integers(0, n, n)
-        trees.append(_grow_tree(X[boot], y[boot].astype(np.int64), rng, mtry))
-    sizes = np.asarray([len(t[0]) for t in trees], dtype=np.int64)
-    parts = [np.concatenate([t[i] for t in trees]) for i in range(5)]
+    nodes = _Nodes(n_trees)
+    rows = rng.integers(0, n, size=(n_trees, n)).ravel()
+    ys = y.astype(np.int64)[rows]
+    node = np.repeat(np.arange(n_trees), n)
+    depth = 0
+    while len(rows):
+        ids, local = np.unique(node, return_inverse=True)
+        cnt = np.bincount(local).astype(np.float64)
+        pos = np.bincount(local, weights=ys)
+        pure = (pos == 0) | (pos == cnt)
+        nodes.cls[ids[pure]] = (pos[pure] == cnt[pure]).astype(np.int8)
+        open_nodes = np.flatnonzero(~pure)
+        if len(open_nodes) == 0:
+            break
+        remap = np.full(len(ids), -1, dtype=np.int64)
+        remap[open_nodes] = np.arange(len(open_nodes))
+        keep = remap[local] >= 0
+        rows, ys, node_of = rows[keep], ys[keep], remap[local[keep]]
+        c, q = cnt[open_nodes], pos[open_nodes]
+        f, t, imp = _split_level(X, rows, ys, node_of, len(open_nodes), c, q, rng, mtry)
+        ok = (f >= 0) & (imp < q * (c - q) / c - 1e-12)
+        stuck = np.flatnonzero(~ok)
+        if len(stuck):
+            half = 2 * q[stuck] == c[stuck]
+            cls = np.where(half, rng.integers(0, 2, len(stuck)), (2 * q[stuck] > c[stuck]).astype(np.int64))
+            nodes.cls[ids[open_nodes[stuck]]] = cls.astype(np.int8)
+        split = np.flatnonzero(ok)
+        if len(split) == 0:
+            break
+        parents = ids[open_nodes[split]]
+        children = nodes.add(2 * len(split))
+        nodes.feat[parents] = f[split]
+        nodes.thr[parents] = t[split]
+        nodes.left[parents] = children[0::2]
+        nodes.right[parents] = children[1::2]
+        depth += 1
+        slot = np.full(len(open_nodes), -1, dtype=np.int64)
+        slot[split] = np.arange(len(split))
+        s = slot[node_of]
+        go = s >= 0
+        rows, ys, s = rows[go], ys[go], s[go]
+        goes_left = X[rows, f[split][s]] <= t[split][s]
+        node = np.where(goes_left, children[0::2][s], children[1::2][s])
+    k = nodes.n
     buf = io.BytesIO()
-    np.savez(buf, sizes=sizes, n_features=np.asarray([p]), feat=parts[0], thr=parts[1], left=parts[2], right=parts[3], cls=parts[4])
+    np.savez(
+        buf,
+        n_trees=np.asarray([n_trees]),
+        n_features=np.asarray([p]),
+        depth=np.asarray([depth]),
+        feat=nodes.feat[:k],
+        thr=nodes.thr[:k],
+        left=nodes.left[:k],
+        right=nodes.right[:k],
+        cls=nodes.cls[:k],
+    )
     return buf.getvalue()
 
 
-def load_forest(blob: bytes):
+class Forest:
+    """A loaded forest packed for vectorized scoring: all trees' nodes in one set of arrays.
+
+    Node ``t`` is the root of tree ``t``. Leaves point to themselves with an
+    infinite threshold, so every row can be moved ``depth`` times without
+    checking which rows have reached a leaf.
+    """
+
+    def __init__(self, blob: bytes):
+        with np.load(io.BytesIO(blob)) as z:
+            feat, thr, left, right, cls = (z[k] for k in ("feat", "thr", "left", "right", "cls"))
+            self.n_trees = int(z["n_trees"][0])
+            self.n_features = int(z["n_features"][0])
+            self.depth = int(z["depth"][0])
+        leaf = feat < 0
+        self_idx = np.arange(len(feat), dtype=np.int64)
+        self.roots = np.arange(self.n_trees, dtype=np.int64)
+        self.feat = np.where(leaf, 0, feat).astype(np.int64)
+        self.thr = np.where(leaf, np.inf, thr)
+        self.left = np.where(leaf, self_idx, left).astype(np.int64)
+        self.right = np.where(leaf, self_idx, right).astype(np.int64)
+        self.cls = cls.astype(np.int64)
+        self.n_nodes = int(len(feat))
+
+
+def load_forest(blob: bytes) -> Forest:
     """Deserialize a forest written by :func:`fit_forest`."""
-    with np.load(io.BytesIO(blob)) as z:
-        sizes = z["sizes"]
-        arrays = [z[k] for k in ("feat", "thr", "left", "right", "cls")]
-        n_features = int(z["n_features"][0])
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    trees = [tuple(a[bounds[i]:bounds[i + 1]] for a in arrays) for i in range(len(sizes))]
-    return trees, n_features
+    return Forest(blob)
 
 
 def node_count(blob: bytes) -> int:
-    trees, _ = load_forest(blob)
-    return int(sum(len(t[0]) for t in trees))
-
-
-def _predict_tree(tree, X: np.ndarray) -> np.ndarray:
-    feat, thr, left, right, cls = tree
-    node = np.zeros(len(X), dtype=np.int64)
-    active = feat[node] >= 0
-    while active.any():
-        idx = np.nonzero(active)[0]
-        nd = node[idx]
-        go_left = X[idx, feat[nd]] <= thr[nd]
-        node[idx] = np.where(go_left, left[nd], right[nd])
-        active[idx] = feat[node[idx]] >= 0
-    return cls[node].astype(np.int64)
+    with np.load(io.BytesIO(blob)) as z:
+        return int(len(z["feat"]))
 
 
-def predict_forest(forest, X: np.ndarray) -> np.ndarray:
+def predict_forest(forest: Forest, X: np.ndarray) -> np.ndarray:
     """Majority class (0/1) of a loaded forest for each row of ``X``; an even split gives 0."""
-    trees, _ = forest
-    if len(X) == 0:
+    n = len(X)
+    if n == 0:
         return np.zeros(0, dtype=np.int64)
-    votes = np.zeros(len(X), dtype=np.int64)
-    for t in trees:
-        votes += _predict_tree(t, X)
-    return (2 * votes > len(trees)).astype(np.int64)
+    node = np.repeat(forest.roots[:, None], n, axis=1)
+    rows = np.arange(n)[None, :]
+    for _ in range(forest.depth):
+        go_left = X[rows, forest.feat[node]] <= forest.thr[node]
+        node = np.where(go_left, forest.left[node], forest.right[node])
+    votes = forest.cls[node].sum(axis=0)
+    return (2 * votes > forest.n_trees).astype(np.int64)

@@ -202,7 +202,7 @@ class CategoryPredictor:
                 self._members()
                 .join(es.vectors.select("grp", "vid", "idx", "val"), ["grp", "vid"])
                 .join(F.broadcast(n), ["grp"])
-                .select("grp", "target", "bag", "label", "idx", "val", "n_features")
+                .select("grp", "target", "bag", "ex", "label", "idx", "val", "n_features")
             )
             return fit_models(rows, self.settings.forest)
 

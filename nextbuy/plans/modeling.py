@@ -24,25 +24,26 @@ class ForestSettings:
     n_trees: int = trees.TREES
     max_rows_per_bag: int = 200_000
     users_per_task: int = 20_000
-    nodes_per_task: int = 2_000_000
+    nodes_per_task: int = 250_000
 
 
 def fit_models(bag_rows: DataFrame, settings: ForestSettings) -> DataFrame:
     """Model table ``grp, target, bag, n_features, n_nodes, model, path`` for the bags in ``bag_rows``.
 
-    ``bag_rows`` has ``grp, target, bag, label, idx, val, n_features``.
+    ``bag_rows`` has ``grp, target, bag, ex, label, idx, val, n_features``.
     Small bags get a serialized NumPy forest in ``model``; large ones an MLlib
     model saved under ``path``.
     """
     spark = bag_rows.sparkSession
     rows = cut(bag_rows)
-    sizes = rows.groupBy("grp", "target", "bag").agg(F.count(F.lit(1)).alias("n"))
+    sizes = cut(rows.groupBy("grp", "target", "bag").agg(F.count(F.lit(1)).alias("n")))
+    n_bags = sizes.count()
     large = [(r["target"], r["bag"]) for r in sizes.filter(F.col("n") > settings.max_rows_per_bag).collect()]
     small_rows = rows
     if large:
         keys = spark.createDataFrame(large, "target string, bag int")
         small_rows = rows.join(F.broadcast(keys), ["target", "bag"], "left_anti")
-    small = bagging.fit_bag_forests(small_rows, settings.seed, settings.n_trees).withColumn(
+    small = bagging.fit_bag_forests(small_rows, settings.seed, settings.n_trees, n_bags - len(large)).withColumn(
         "path", F.lit(None).cast("string")
     )
     if not large:

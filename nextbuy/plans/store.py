@@ -96,9 +96,8 @@ class StorePredictor:
     # ------------------------------------------------------------ plan
     def example_set(self) -> bagging.ExampleSet:
         def build():
-            names = self.check_features()
             t = self.training_table()
-            return bagging.example_set(self._vectors(t, names), self.positives())
+            return bagging.example_set(self._vectors(t, feature_columns(t)), self.positives())
 
         return self._memo("examples", build)
 
@@ -168,8 +167,8 @@ class StorePredictor:
         """Model table: one forest per (store, bag)."""
 
         def build():
-            es = self.example_set()
             n = len(self.check_features())
+            es = self.example_set()
             rows = (
                 self.bag_members()
                 .join(es.members.select(F.col("ex").alias("userid"), "vid"), ["userid"])
@@ -178,6 +177,7 @@ class StorePredictor:
                     F.lit(GROUP).alias("grp"),
                     F.col("storeid").alias("target"),
                     "bag",
+                    F.col("userid").alias("ex"),
                     "label",
                     "idx",
                     "val",
@@ -191,6 +191,8 @@ class StorePredictor:
     # ------------------------------------------------------------ scoring
     def _votes_for(self, table: DataFrame) -> DataFrame:
         names = self.check_features()
+        if feature_columns(table) != names:
+            raise ValueError("the table to score does not carry the training features")
         users = self._vectors(table, names).select(
             "grp", F.col("ex").alias("key"), "idx", "val", F.lit(len(names)).alias("n_features")
         )

@@ -69,12 +69,17 @@ def read_latest(spark: SparkSession, root: str, table: str, fmt: str = "parquet"
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder and cut its lineage.
+    """Materialize ``df`` as a parquet table in the checkpoint folder and read it back.
 
-    A reliable checkpoint survives the loss of the executors that computed it.
+    The written table cuts the lineage and survives the loss of the executors
+    that computed it. Unlike an eager ``checkpoint()``, which runs its input
+    twice (once to count, once to write), the input is computed once, and later
+    reads prune columns and push filters into the scan.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/nextbuy-tables/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 @contextlib.contextmanager

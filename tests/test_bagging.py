@@ -71,8 +71,10 @@ def test_grouped_fit_and_cogrouped_scoring(spark):
     rows = []
     for bag in (1, 2):
         for i in range(20):
-            rows.append(("g", "T", bag, int(i % 2), [0], [float(i % 2) * 10 + 1], 3))
-    bag_rows = spark.createDataFrame(rows, "grp string, target string, bag int, label int, idx array<int>, val array<double>, n_features int")
+            rows.append(("g", "T", bag, f"e{i:02d}", int(i % 2), [0], [float(i % 2) * 10 + 1], 3))
+    bag_rows = spark.createDataFrame(
+        rows, "grp string, target string, bag int, ex string, label int, idx array<int>, val array<double>, n_features int"
+    )
     models = bagging.fit_bag_forests(bag_rows, 42)
     users = spark.createDataFrame(
         [("g", "hi", [0], [11.0]), ("g", "lo", [0], [1.0])], "grp string, key string, idx array<int>, val array<double>"
