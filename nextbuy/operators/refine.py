@@ -151,10 +151,11 @@ def decode_store_orders(lines: DataFrame, header: list[str] | None = None) -> tu
     dates, amt, channel``; quarantine has ``line_no, line`` of the lines whose
     bytes are not valid BIG5.
     """
-    first = lines.agg(F.min_by("line", "line_no").alias("line"), F.min("line_no").alias("line_no")).first()
-    header_no = first["line_no"]
+    header_no = lines.agg(F.min("line_no")).first()[0]
     if header is None:
-        header = bytes(first["line"]).decode("ascii", errors="replace").strip().split(",") if first["line"] else []
+        head = lines.filter(F.col("line_no") == F.lit(header_no)).select("line").first()
+        raw = bytes(head["line"]) if head is not None and head["line"] is not None else b""
+        header = raw.decode("ascii", errors="replace").strip().split(",")
     pos = {name.strip(): i for i, name in enumerate(header)}
     missing = [f for f in STORE_FEED_FIELDS if f not in pos]
     if missing:

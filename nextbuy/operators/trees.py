@@ -84,8 +84,10 @@ def _split_level(X, rows, y, node_of, n_nodes, cnt, pos, rng, mtry):
     draws = rng.random((n_nodes, p))
     F = np.argpartition(draws, k - 1, axis=1)[:, :k] if k < p else np.argsort(draws, axis=1)
     V = X[rows[:, None], F[node_of]]
-    rank = np.argsort(np.argsort(V, axis=0, kind="stable"), axis=0)
-    order = np.argsort(node_of[:, None] * m + rank, axis=0)
+    by_value = np.argsort(V, axis=0, kind="stable")
+    node_type = np.int16 if n_nodes < (1 << 15) else np.int64
+    by_node = np.argsort(node_of.astype(node_type)[by_value], axis=0, kind="stable")
+    order = np.take_along_axis(by_value, by_node, axis=0)
     cols = np.arange(k)[None, :]
     vs = V[order, cols]
     ys = y[order]
@@ -186,9 +188,7 @@ def fit_forest(X: np.ndarray, y: np.ndarray, rng: np.random.Generator, n_trees:
 class Forest:
     """A loaded forest packed for vectorized scoring: all trees' nodes in one set of arrays.
 
-    Node ``t`` is the root of tree ``t``. Leaves point to themselves with an
-    infinite threshold, so every row can be moved ``depth`` times without
-    checking which rows have reached a leaf.
+    Node ``t`` is the root of tree ``t``; leaves point to themselves.
     """
 
     def __init__(self, blob: bytes):
@@ -205,6 +205,7 @@ class Forest:
         self.left = np.where(leaf, self_idx, left).astype(np.int64)
         self.right = np.where(leaf, self_idx, right).astype(np.int64)
         self.cls = cls.astype(np.int64)
+        self.is_leaf = leaf
         self.n_nodes = int(len(feat))
 
 
@@ -219,14 +220,21 @@ def node_count(blob: bytes) -> int:
 
 
 def predict_forest(forest: Forest, X: np.ndarray) -> np.ndarray:
-    """Majority class (0/1) of a loaded forest for each row of ``X``; an even split gives 0."""
+    """Majority class (0/1) of a loaded forest for each row of ``X``; an even split gives 0.
+
+    Every (tree, row) pair walks down its tree; pairs that reach a leaf leave
+    the working set, so the work follows the paths' lengths, not the deepest leaf.
+    """
     n = len(X)
     if n == 0:
         return np.zeros(0, dtype=np.int64)
-    node = np.repeat(forest.roots[:, None], n, axis=1)
-    rows = np.arange(n)[None, :]
-    for _ in range(forest.depth):
-        go_left = X[rows, forest.feat[node]] <= forest.thr[node]
-        node = np.where(go_left, forest.left[node], forest.right[node])
-    votes = forest.cls[node].sum(axis=0)
+    node = np.repeat(forest.roots, n)
+    row = np.tile(np.arange(n), forest.n_trees)
+    active = np.flatnonzero(~forest.is_leaf[node])
+    while len(active):
+        nd = node[active]
+        nxt = np.where(X[row[active], forest.feat[nd]] <= forest.thr[nd], forest.left[nd], forest.right[nd])
+        node[active] = nxt
+        active = active[~forest.is_leaf[nxt]]
+    votes = forest.cls[node].reshape(forest.n_trees, n).sum(axis=0)
     return (2 * votes > forest.n_trees).astype(np.int64)
