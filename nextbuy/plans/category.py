@@ -228,6 +228,52 @@ class CategoryPredictor:
             F.col("target").alias("target_id"), F.col("key").alias("userid"), "bags", "votes"
         )
 
+    def skipped_targets(self) -> DataFrame:
+        """Catalogue targets left without forests, with the reason and their class sizes."""
+        return self.bag_plan().filter(F.col("status") != "fitted")
+
+    def confusion_matrix(self) -> DataFrame:
+        """In-sample counts of (real, fit) per fitted target over every training example of its store.
+
+        Equal vectors get equal votes, so each distinct vector is scored once and
+        weighted by its example count ``c`` and its positive count ``p`` for the target.
+        """
+        es = self.example_set()
+        n = self.target_index().select(F.col("storeid").alias("grp"), (F.col("n_targets") * 2).alias("n_features")).distinct()
+        vectors = es.vectors.join(F.broadcast(n), ["grp"]).select("grp", F.col("vid").alias("key"), "idx", "val", "n_features")
+        votes = vote(vectors, self.models(), self.settings.forest)
+        plan = self._fitted().select("grp", "target", "bags")
+        weights = es.vectors.select("grp", F.col("vid").alias("key"), "c")
+        positives = es.touched.select("grp", "target", F.col("vid").alias("key"), "p")
+        scored = (
+            votes.join(F.broadcast(plan), ["target"])
+            .join(weights, ["grp", "key"])
+            .join(positives, ["grp", "target", "key"], "left")
+            .select(
+                "grp",
+                "target",
+                F.when(F.col("votes") == F.col("bags"), "1").otherwise("0").alias("fit"),
+                F.coalesce(F.col("p"), F.lit(0)).alias("p"),
+                "c",
+            )
+        )
+        cells = scored.select(
+            "grp",
+            "target",
+            "fit",
+            F.explode(
+                F.array(
+                    F.struct(F.lit("1").alias("real"), F.col("p").alias("n")),
+                    F.struct(F.lit("0").alias("real"), (F.col("c") - F.col("p")).alias("n")),
+                )
+            ).alias("cell"),
+        )
+        return (
+            cells.filter(F.col("cell.n") > 0)
+            .groupBy(F.col("grp").alias("storeid"), F.col("target").alias("target_id"), F.col("cell.real").alias("real"), "fit")
+            .agg(F.sum("cell.n").cast("bigint").alias("n"))
+        )
+
     def support(self) -> DataFrame:
         o, v = self.orders, self.views
         before = self.settings.support_before
@@ -256,7 +302,7 @@ def predict_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_id()
     root = output_root(spark)
     write_submission(lines, f"{root}/category_submission/run={run}/result_{run[:14]}.txt")
-    p.bag_plan().filter(F.col("status") != "fitted").write.parquet(f"{root}/category_skipped/run={run}")
+    p.skipped_targets().write.parquet(f"{root}/category_skipped/run={run}")
     return lines
 
 

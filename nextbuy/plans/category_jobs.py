@@ -144,6 +144,10 @@ SELECT storeid, target_id, positives, negatives, distinct_positives, distinct_ne
             WHEN bags > 100 THEN 'ratio_over_100' ELSE 'fitted' END AS status
 FROM b"""
 
+# Targets without forests: the bag plan's rows whose status is not 'fitted'.
+CATEGORY_TARGETS_SKIPPED_SQL = f"""WITH plan AS ({CATEGORY_BAG_PLAN_SQL})
+SELECT * FROM plan WHERE status <> 'fitted'"""
+
 CATEGORY_SUBMISSION_FROM_RULE_SQL = f"""WITH {SCORING_CTE}, {SUPPORT_CTE},
 k AS (SELECT DISTINCT sc.userid, replace(sc.target_id, '.', '-') AS t FROM sc
       JOIN sup ON sup.userid = sc.userid AND sup.target_id = sc.target_id WHERE sc.views >= 1)
@@ -272,3 +276,13 @@ def category_forest_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bags voting for each fitted target, per October scoring user of its store."""
     return _predictor(spark, data_dir).forest_votes()
 
+
+
+def category_targets_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets left without forests (no positives, too few negatives, ratio over 100), with class sizes."""
+    return _predictor(spark, data_dir).skipped_targets()
+
+
+def category_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample (real, fit) counts per fitted target: how often unanimous bags agree with the labels."""
+    return _predictor(spark, data_dir).confusion_matrix()

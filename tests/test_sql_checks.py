@@ -31,6 +31,7 @@ CASES = {
     "keep_supported_pairs": (cj.keep_supported_pairs, cj.KEEP_SUPPORTED_PAIRS_SQL),
     "category_one_vs_rest_examples": (cj.category_one_vs_rest_examples, cj.CATEGORY_ONE_VS_REST_EXAMPLES_SQL),
     "category_bag_plan": (cj.category_bag_plan, cj.CATEGORY_BAG_PLAN_SQL),
+    "category_targets_skipped": (cj.category_targets_skipped, cj.CATEGORY_TARGETS_SKIPPED_SQL),
 }
 
 
