@@ -71,14 +71,30 @@ def fit_models(bag_rows: DataFrame, settings: ForestSettings) -> DataFrame:
 def vote(users: DataFrame, models: DataFrame, settings: ForestSettings) -> DataFrame:
     """Votes ``target, key, votes`` of all forests of each group for the group's users.
 
-    ``users`` has ``grp, key, idx, val, n_features``.
+    ``users`` has ``grp, key, idx, val, n_features``. Users of a group with
+    equal vectors get equal votes, so each distinct vector is scored once and
+    its votes are handed to every user that carries it; the scoring work
+    follows the number of distinct vectors, which grows much slower than the
+    number of users.
     """
+    vectors = cut(
+        users.groupBy("grp", "idx", "val").agg(F.min("key").alias("vkey"), F.first("n_features").alias("n_features"))
+    )
+    owners = users.join(vectors.select("grp", "idx", "val", "vkey"), ["grp", "idx", "val"]).select("grp", "key", "vkey")
+    distinct = vectors.select("grp", F.col("vkey").alias("key"), "idx", "val", "n_features")
     small = models.filter(F.col("model").isNotNull())
     votes = bagging.score_forests(
-        users.select("grp", "key", "idx", "val"), small, settings.users_per_task, settings.nodes_per_task
+        distinct.select("grp", "key", "idx", "val"), small, settings.users_per_task, settings.nodes_per_task
     )
     large = models.filter(F.col("model").isNull())
     if large.limit(1).count():
-        extra = bagging.score_large_bags(users, large.select("grp", "target", "bag", "path"))
+        extra = bagging.score_large_bags(distinct, large.select("grp", "target", "bag", "path"))
         votes = votes.unionByName(extra).groupBy("target", "key").agg(F.sum("votes").cast("int").alias("votes"))
-    return votes
+    # One row per target: the catalogue of modelled targets, not the data.
+    target_group = F.broadcast(models.select("grp", "target").distinct())
+    return (
+        votes.withColumnRenamed("key", "vkey")
+        .join(target_group, ["target"])
+        .join(owners, ["grp", "vkey"])
+        .select("target", "key", "votes")
+    )

@@ -81,3 +81,39 @@ def test_grouped_fit_and_cogrouped_scoring(spark):
     )
     votes = {r.key: r.votes for r in bagging.score_forests(users, models, users_per_task=1, nodes_per_task=1).collect()}
     assert votes == {"hi": 2, "lo": 0}
+
+
+def test_vote_scores_repeated_vectors_once_and_gives_every_user_its_votes(spark):
+    from nextbuy.plans.modeling import ForestSettings, vote
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for grp in ("g1", "g2"):
+        for bag in (1, 2, 3):
+            for i in range(40):
+                x = rng.integers(0, 4, size=3).astype(float)
+                rows.append((grp, f"T{grp}", bag, f"e{i:02d}", int(x[0] + x[2] >= 4), [0, 1, 2], x.tolist(), 3))
+    bag_rows = spark.createDataFrame(
+        rows, "grp string, target string, bag int, ex string, label int, idx array<int>, val array<double>, n_features int"
+    )
+    models = bagging.fit_bag_forests(bag_rows, 7).withColumn("path", F.lit(None).cast("string"))
+    # Users of both groups, many sharing a vector, some with an empty one; the same key in two groups.
+    users = []
+    for grp in ("g1", "g2"):
+        for u in range(30):
+            x = [float(u % 3), 0.0, float(u % 5)]
+            idx = [i for i in range(3) if x[i] != 0]
+            users.append((grp, f"u{u:02d}", idx, [x[i] for i in idx], 3))
+    udf = spark.createDataFrame(users, "grp string, key string, idx array<int>, val array<double>, n_features int")
+    got = {(r.target, r.key): r.votes for r in vote(udf, models, ForestSettings()).collect()}
+
+    want = {}
+    for m in models.collect():
+        forest = trees.load_forest(bytes(m.model))
+        for grp, key, idx, val, _ in users:
+            if grp != m.grp:
+                continue
+            X = trees.dense_matrix([idx], [val], 3)
+            want[(m.target, key)] = want.get((m.target, key), 0) + int(trees.predict_forest(forest, X)[0])
+    assert got == want
+    assert len(got) == 60
