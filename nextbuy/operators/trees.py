@@ -75,8 +75,8 @@ def _split_level(X, rows, y, node_of, n_nodes, cnt, pos, rng, mtry):
 
     ``node_of`` gives each sample's local node (0..n_nodes-1); every node holds
     both classes. Each node draws ``mtry`` features. All drawn columns are
-    sorted at once by the exact integer key (node, rank of value), and the
-    split impurity is evaluated at every position of every column together.
+    sorted at once by node and value, and the split impurity is evaluated
+    at every position of every column where the value changes, all together.
     """
     p = X.shape[1]
     k = min(mtry, p)
@@ -96,25 +96,30 @@ def _split_level(X, rows, y, node_of, n_nodes, cnt, pos, rng, mtry):
     nd = np.repeat(np.arange(n_nodes), counts)
     csum = np.cumsum(ys, axis=0)
     before = csum[starts] - ys[starts]
-    left_pos = (csum - before[nd]).astype(np.float64)
     n_left = (np.arange(m) - starts[nd] + 1).astype(np.float64)[:, None]
     n_right = cnt[nd][:, None] - n_left
-    right_pos = pos[nd][:, None] - left_pos
     valid = np.broadcast_to(n_right > 0, (m, k)).copy()
     valid[:-1] &= vs[1:] > vs[:-1]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        imp = left_pos * (n_left - left_pos) / n_left + right_pos * (n_right - right_pos) / n_right
-    imp[~valid] = np.inf
-    mins = np.minimum.reduceat(imp, starts, axis=0)
-    jbest = mins.argmin(axis=1)
-    best_imp = mins[np.arange(n_nodes), jbest]
-    picked = imp[np.arange(m), jbest[nd]]
-    hit = np.flatnonzero(np.isfinite(picked) & (picked == best_imp[nd]))[::-1]
-    first = np.zeros(n_nodes, dtype=np.int64)
-    first[nd[hit]] = hit
-    best_feat = np.where(np.isfinite(best_imp), F[np.arange(n_nodes), jbest], -1)
-    at = np.minimum(first, m - 2) if m > 1 else first
-    best_thr = (vs[at, jbest] + vs[np.minimum(at + 1, m - 1), jbest]) / 2.0
+    # Only positions where the value changes inside a node can split it; on
+    # count features these are few, so the impurity is evaluated there alone.
+    ci, cj = np.nonzero(valid)
+    cn = nd[ci]
+    lp = (csum[ci, cj] - before[cn, cj]).astype(np.float64)
+    nl = n_left[ci, 0]
+    nr = n_right[ci, 0]
+    rp = pos[cn] - lp
+    imp = lp * (nl - lp) / nl + rp * (nr - rp) / nr
+    best_imp = np.full(n_nodes, np.inf)
+    np.minimum.at(best_imp, cn, imp)
+    # Ties go to the lowest drawn column, then to the lowest position in it.
+    hit = imp == best_imp[cn]
+    best_key = np.full(n_nodes, k * m, dtype=np.int64)
+    np.minimum.at(best_key, cn[hit], cj[hit].astype(np.int64) * m + ci[hit])
+    found = np.isfinite(best_imp)
+    jbest = np.where(found, best_key // m, 0)
+    at = np.where(found, best_key % m, 0)
+    best_feat = np.where(found, F[np.arange(n_nodes), jbest], -1)
+    best_thr = np.where(found, (vs[at, jbest] + vs[np.minimum(at + 1, m - 1), jbest]) / 2.0, 0.0)
     return best_feat, best_thr, best_imp
 
 
