@@ -84,10 +84,12 @@ def _split_level(X, rows, y, node_of, n_nodes, cnt, pos, rng, mtry):
     draws = rng.random((n_nodes, p))
     F = np.argpartition(draws, k - 1, axis=1)[:, :k] if k < p else np.argsort(draws, axis=1)
     V = X[rows[:, None], F[node_of]]
-    by_value = np.argsort(V, axis=0, kind="stable")
+    # Columns are sorted as contiguous rows of the transpose: the same stable
+    # permutations as sorting down the columns, with sequential memory access.
+    by_value = np.argsort(np.ascontiguousarray(V.T), axis=1, kind="stable")
     node_type = np.int16 if n_nodes < (1 << 15) else np.int64
-    by_node = np.argsort(node_of.astype(node_type)[by_value], axis=0, kind="stable")
-    order = np.take_along_axis(by_value, by_node, axis=0)
+    by_node = np.argsort(node_of.astype(node_type)[by_value], axis=1, kind="stable")
+    order = np.take_along_axis(by_value, by_node, axis=1).T
     cols = np.arange(k)[None, :]
     vs = V[order, cols]
     ys = y[order]
