@@ -139,8 +139,12 @@ def fit_forest(X: np.ndarray, y: np.ndarray, rng: np.random.Generator, n_trees:
     node = np.repeat(np.arange(n_trees), n)
     depth = 0
     while len(rows):
-        ids, local = np.unique(node, return_inverse=True)
-        cnt = np.bincount(local).astype(np.float64)
+        per_node = np.bincount(node, minlength=nodes.n)
+        ids = np.flatnonzero(per_node)
+        lookup = np.zeros(nodes.n, dtype=np.int64)
+        lookup[ids] = np.arange(len(ids))
+        local = lookup[node]
+        cnt = per_node[ids].astype(np.float64)
         pos = np.bincount(local, weights=ys)
         pure = (pos == 0) | (pos == cnt)
         nodes.cls[ids[pure]] = (pos[pure] == cnt[pure]).astype(np.int8)
