@@ -168,6 +168,15 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each near-duplicate class.
+
+    Rows without words or without ``doc_id`` stay, and so do all rows of a kept ``doc_id``.
+    """
+    gone = near_duplicate_components(docs, percent).filter("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
 def _open_lists(entries: DataFrame, component: DataFrame) -> DataFrame:
     """Entries of the lists whose members still lie in more than one component."""
     by_token = Window.partitionBy("token")

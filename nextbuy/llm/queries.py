@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nextbuy.llm import language_id, ngram_join, personal_data, secret_scan
+from nextbuy.llm import decontaminate, html_text, language_id, line_dedup, mixing, ngram_join, personal_data, secret_scan
 from nextbuy.llm.spans import in_order, joined
+from nextbuy.workspace import cut
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +33,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify(docs.select("doc_id", "text"), trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
+def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document has, and how many those were."""
+    return line_dedup.drop_recurring_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts, a digest of the three basic kinds, and all spans."""
     found = secret_scan.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -51,3 +57,27 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document: shingle Jaccard similarity of 0.75 or more, followed along links."""
     return ngram_join.near_duplicate_components(_table(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, with the number of edits between item and document."""
+    return decontaminate.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def source_weights(docs: DataFrame) -> DataFrame:
+    """(source, weight): weights 5, 2, 1 in turn over the sources by code point, null last."""
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    return docs.select("source").distinct().select("source", F.element_at(F.array(*map(F.lit, (5, 2, 1))), (place - 1) % 3 + 1).alias("weight"))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of 150 % of the corpus takes."""
+    docs = _table(spark, data_dir, "documents")
+    sized = cut(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("order_key")))
+    return mixing.mix(sized, source_weights(sized)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages, html_text.fit(pages)).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

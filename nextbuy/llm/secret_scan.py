@@ -84,11 +84,13 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     hits = candidates(trigram_postings(keyed, indexed), indexed).withColumnsRenamed({"row_key": "hit_key", "kinds": "hit_kinds"})
     joined = keyed.join(hits, keyed["row_key"] == hits["hit_key"], "left")
     text = F.coalesce("text", F.lit(""))
-    found = []
-    for rule in rules:
+
+    def spans_of(rule: Rule) -> Column:
         spans = match_spans(rule.kind, text, rule.pattern)
         if rule.keep is not None:
-            spans = F.filter(spans, lambda s, rule=rule: rule.keep(s["match"]))
-        found.append(F.when(F.array_contains("hit_kinds", rule.kind), spans).otherwise(no_spans()) if rule.literals else spans)
+            spans = F.filter(spans, lambda s: rule.keep(s["match"]))
+        return F.when(F.array_contains("hit_kinds", rule.kind), spans).otherwise(no_spans()) if rule.literals else spans
+
+    found = [spans_of(r) for r in rules]
     secrets = in_order(F.concat(*found), [r.kind for r in rules], kind_first=False)
     return joined.withColumn("secrets", secrets).drop("row_key", "hit_key", "hit_kinds")
