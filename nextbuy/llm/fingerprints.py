@@ -14,15 +14,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextbuy.llm.shingles import shingle_hashes
+from nextbuy.llm.shingles import shingle_hashes, shingle_sets
 from nextbuy.workspace import ship_code
 
 K = 128
 
 
+def _smallest(shingles: np.ndarray) -> np.ndarray:
+    return np.unique((shingles[: K + 1] >> np.uint64(1)).astype(np.int64))[:K]
+
+
 def sketch(text: str | None) -> np.ndarray:
     """The ``K`` smallest 63-bit shingle hashes, ascending; empty for a text without words."""
-    return np.unique((shingle_hashes(text)[: K + 1] >> np.uint64(1)).astype(np.int64))[:K]
+    return _smallest(shingle_hashes(text))
 
 
 def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -61,7 +65,7 @@ def fingerprint(text: Column | str) -> Column:
 
     @F.pandas_udf("string")
     def prints(texts: pd.Series) -> pd.Series:
-        return pd.Series([packed(sketch(t)) for t in texts], dtype=object)
+        return pd.Series([packed(_smallest(s)) for s in shingle_sets(texts)], dtype=object)
 
     return prints(text)
 
@@ -87,7 +91,7 @@ def merged_fingerprints(docs: DataFrame, key: str) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def hashes(text: pd.Series) -> pd.Series:
-        return pd.Series([sketch(t) for t in text], dtype=object)
+        return pd.Series([_smallest(s) for s in shingle_sets(text)], dtype=object)
 
     rows = docs.select(F.col(key), F.explode(hashes("text")).alias("hash"))
     place = F.dense_rank().over(Window.partitionBy(key).orderBy("hash"))

@@ -8,8 +8,9 @@ compatible sizes are expanded to their members and verified on the whole sets.
 
 Large groups of near copies are not compared pair by pair. Each list of groups
 under one shingle is first compared with a pivot; connected members need no
-further comparison. When pivots bring no new links, all pairs that still lie in
-different components are verified, so no link between components is lost.
+further comparison. When pivots bring few new links, all pairs that still lie in
+different components are compared, so no link between components is lost. A
+bitmap of each set rules out most pairs before whole sets are read.
 """
 
 from __future__ import annotations
@@ -20,11 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.llm.components import connected_components
-from nextbuy.llm.shingles import mix, shingle_hashes
+from nextbuy.llm.shingles import mix, shingle_sets
 from nextbuy.workspace import cut, ship_code
 
 #: Counters in each of the two rows of the shingle frequency sketch; its size does not depend on the corpus.
 COUNTERS = 1 << 18
+#: Widest bitmap of a set.
+BITMAP_BITS = 1 << 14
+#: Pivots are tried again while they link more than one in so many documents.
+PIVOT_SHARE = 50
 #: Bits of the filter that tells which texts take part in a comparison.
 FILTER_BITS = 1 << 26
 
@@ -41,9 +46,9 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     def count(batches):
         total = np.zeros(2 * COUNTERS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                for places in _rows(shingle_hashes(text)):
-                    np.add.at(total, places, 1)
+            for shingles in shingle_sets(batch["text"]):
+                for places in _rows(shingles):
+                    total[places] += 1
         places = np.flatnonzero(total)
         yield pd.DataFrame({"place": places.astype(np.int32), "n": total[places]})
 
@@ -53,62 +58,108 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     return sketch
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """One bit per shingle in a field of two to four times as many bits, up to ``BITMAP_BITS``."""
+    size = min(BITMAP_BITS, max(64, 1 << int(2 * len(shingles)).bit_length()))
+    held = np.zeros(size, bool)
+    held[(shingles >> np.uint64(40)).astype(np.int64) & (size - 1)] = True
+    return np.packbits(held).tobytes()
+
+
 def _prefixes(docs: DataFrame, percent: int) -> DataFrame:
-    """Per document its set size, a 128-bit key of its set, a key of its group, and the prefix."""
+    """Per document its set size, a 128-bit key of its set, a key of its group, the prefix and a bitmap."""
     sketch = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
 
     def build(batches):
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                s = shingle_hashes(text)
+            for doc_id, s in zip(batch["doc_id"], shingle_sets(batch["text"]), strict=True):
                 n = len(s)
                 a, b = _rows(s)
-                order = np.lexsort((s, np.minimum(sketch.value[a], sketch.value[b])))
+                # A stable sort keeps shingles of equal frequency in the order of their hashes.
+                order = np.argsort(np.minimum(sketch.value[a], sketch.value[b]), kind="stable")
                 prefix = np.sort(s[order[: n - -(-percent * n // 100) + 1]]) if n else s
                 low = int(np.add.reduce(mix(s + np.uint64(1))).astype(np.int64))
                 high = int(np.add.reduce(mix(s ^ np.uint64(0x5851F42D4C957F2D))).astype(np.int64))
                 group = int(mix(np.array([np.add.reduce(mix(prefix + np.uint64(n)))], np.uint64)).astype(np.int64)[0])
-                out.append((doc_id, n, low, high, group, (prefix >> np.uint64(16)).astype(np.int64)))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "low", "high", "group", "prefix"])
+                out.append((doc_id, n, low, high, group, (prefix >> np.uint64(16)).astype(np.int64), bitmap(s)))
+            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "low", "high", "group", "prefix", "bits"])
 
-    return docs.select("doc_id", "text").mapInPandas(build, "doc_id long, n_shingles long, low long, high long, group long, prefix array<long>")
+    return docs.select("doc_id", "text").mapInPandas(build, "doc_id long, n_shingles long, low long, high long, group long, prefix array<long>, bits binary")
 
 
 def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def most_common(bits_a: np.ndarray, bits_b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Upper bound of the shingles that sets have in common, from rows of bitmaps.
+
+    Each bit of one set that the other lacks stands for a shingle that the other
+    lacks. The wider bitmap is folded to the width of the narrower one.
+    """
+    while bits_a.shape[1] > bits_b.shape[1]:
+        bits_a = bits_a[:, : bits_a.shape[1] // 2] | bits_a[:, bits_a.shape[1] // 2 :]
+    while bits_b.shape[1] > bits_a.shape[1]:
+        bits_b = bits_b[:, : bits_b.shape[1] // 2] | bits_b[:, bits_b.shape[1] // 2 :]
+    only = lambda x, y: np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64)
+    return np.minimum(n_a - only(bits_a, bits_b), n_b - only(bits_b, bits_a))
+
+
+def _possible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose bitmaps allow them to reach the threshold."""
+
+    @F.pandas_udf("boolean")
+    def reachable(bits_a: pd.Series, bits_b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
+        out = np.zeros(len(n_a), bool)
+        na, nb = n_a.to_numpy(), n_b.to_numpy()
+        widths = bits_a.map(len).to_numpy(int) << 20 | bits_b.map(len).to_numpy(int)
+        for width in np.unique(widths):
+            rows = np.flatnonzero(widths == width)
+            a, b = (np.frombuffer(b"".join(x.iloc[rows]), np.uint8).reshape(len(rows), -1) for x in (bits_a, bits_b))
+            out[rows] = most_common(a, b, na[rows], nb[rows]) * (100 + percent) >= percent * (na[rows] + nb[rows])
+        return pd.Series(out)
+
+    a = bitmaps.select(F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("n").alias("n_a"))
+    b = bitmaps.select(F.col("node").alias("b"), F.col("bits").alias("bits_b"), F.col("n").alias("n_b"))
+    return cut(pairs.join(a, "a").join(b, "b").filter(reachable("bits_a", "bits_b", "n_a", "n_b")).select("a", "b"))
+
+
 def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Whole shingle sets of the documents in ``nodes``: (node, set).
 
-    A bit filter of fixed size keeps the texts in place: only sets of documents
-    that may take part leave the scan, and the join drops the few others.
+    A bit filter of fixed size keeps the texts in place: only texts that may
+    take part leave the scan, and later joins drop the few others.
     """
     place = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
-    bits = nodes.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(node), {FILTER_BITS}) & 63 as int))")).alias("bits")).toPandas()
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(node), {FILTER_BITS}) & 63 as int))")
+    bits = nodes.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
     words = np.zeros(FILTER_BITS // 64, np.int64)
     words[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
+    @F.pandas_udf("boolean")
+    def wanted(place: pd.Series) -> pd.Series:
+        p = place.to_numpy(np.int64)
+        return pd.Series((shared.value[p >> 6] >> (p & 63)) & 1 == 1)
+
     def build(batches):
         for batch in batches:
-            p = batch["place"].to_numpy(np.int64)
-            kept = batch[(shared.value[p >> 6] >> (p & 63)) & 1 == 1]
-            if len(kept):
-                yield pd.DataFrame({"node": kept["doc_id"], "set": [shingle_hashes(t).astype(np.int64) for t in kept["text"]]})
+            yield pd.DataFrame({"node": batch["doc_id"], "set": [s.astype(np.int64) for s in shingle_sets(batch["text"])]})
 
-    found = docs.filter("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place"))
-    return cut(found.mapInPandas(build, "node long, set array<long>"))
+    kept = docs.filter("doc_id is not null").select("doc_id", "text").filter(wanted(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))))
+    return kept.mapInPandas(build, "node long, set array<long>").dropDuplicates(["node"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the threshold."""
+    possible = _possible(pairs, bitmaps, percent)
+    sets = cut(_sets(docs, possible.select(F.explode(F.array("a", "b")).alias("node"))))
     a = sets.select(F.col("node").alias("a"), F.col("set").alias("set_a"))
     b = sets.select(F.col("node").alias("b"), F.col("set").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - F.col("common")
-    return pairs.join(a, "a").join(b, "b").withColumn("common", common).filter(F.col("common") * 100 >= union * percent).select("a", "b")
+    return cut(possible.join(a, "a").join(b, "b").withColumn("common", common).filter(F.col("common") * 100 >= union * percent).select("a", "b"))
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -130,37 +181,34 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     # One posting per prefix shingle and group; only shingles that two groups share go on.
     heads = groups.select(F.col("head").alias("doc_id"), "group")
-    packed = prefixes.join(heads, ["doc_id", "group"]).select("doc_id", "n_shingles", "prefix").dropDuplicates(["doc_id"])
-    postings = packed.select(F.explode("prefix").alias("token"), F.col("doc_id").alias("head"), F.col("n_shingles").alias("n"))
+    packed = prefixes.join(heads, ["doc_id", "group"]).select("doc_id", "prefix").dropDuplicates(["doc_id"])
+    postings = packed.select(F.explode("prefix").alias("token"), F.col("doc_id").alias("head"))
     by_token = Window.partitionBy("token")
     lists = cut(postings.withColumn("listed", F.count("*").over(by_token)).filter("listed > 1").drop("listed"))
 
     members = classes.join(groups, "group").select("node", "head", F.col("n_shingles").alias("n"))
     shared = members.groupBy("head").agg(F.count("*").alias("size")).filter("size > 1").select("head")
     in_play = cut(members.join(lists.select("head").union(shared).distinct(), "head"))
-    sets = _sets(docs, in_play.select("node"))
+    bitmaps = cut(prefixes.select(F.col("doc_id").alias("node"), "bits").join(in_play.select("node", "n"), "node").dropDuplicates(["node"]))
     # A group is a list of its own: its members share the whole prefix.
     entries = cut(
-        lists.select("token", "head").join(in_play, "head").select("token", "node", "n").union(
+        lists.join(in_play, "head").select("token", "node", "n").union(
             in_play.join(shared, "head").select(F.xxhash64("head", F.lit("group")).alias("token"), "node", "n")
         )
     )
 
-    links = None
     component = in_play.select("node", F.col("node").alias("component"))
-    turn = 0
-    while True:
-        open_lists = _open_lists(entries, component)
-        pairs = _pivot_pairs(open_lists, turn, percent)
-        found = cut(_verified(pairs, sets, percent))
-        if found.isEmpty():
-            break
+    links, turn, busy = None, 0, True
+    while busy:
+        # Pivots go on while they join many; what they leave apart is then compared in full.
+        found = _verified(_pivot_pairs(_open_lists(entries, component), turn, percent), docs, bitmaps, percent)
+        busy = found.count() * PIVOT_SHARE > in_play.count()
         links = found if links is None else links.union(found)
         component = connected_components(in_play.select("node"), links)
         turn += 1
-    found = cut(_verified(_all_pairs(_open_lists(entries, component), percent), sets, percent))
+    found = _verified(_all_pairs(_open_lists(entries, component), percent), docs, bitmaps, percent)
     if not found.isEmpty():
-        component = connected_components(in_play.select("node"), found if links is None else links.union(found))
+        component = connected_components(in_play.select("node"), links.union(found))
 
     labelled = classes.join(component, "node", "left").select(*key, F.coalesce("component", "node").alias("component_id"))
     return prefixes.select("doc_id", *key).join(labelled, key, "left").select(

@@ -7,6 +7,8 @@ the words alone, so it is the same in every task and every run.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 SHINGLE_WORDS = 5
@@ -24,37 +26,73 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_STEP = np.uint64(0xD1342543DE82EF95)
-
-
-def word_hashes(text: str | None) -> np.ndarray:
-    """One hash per word of the text, in order."""
-    if not text:
-        return np.empty(0, np.uint64)
-    codes = np.frombuffer(text.encode("utf-8", "surrogatepass").translate(_LOWER), np.uint8)
-    inside = np.flatnonzero(~_BLANK[codes])
-    if not len(inside):
-        return np.empty(0, np.uint64)
-    first = np.flatnonzero(np.diff(inside, prepend=-2) > 1)
-    lengths = np.diff(first, append=len(inside))
-    place = np.arange(len(inside)) - np.repeat(first, lengths)
-    powers = np.full(int(lengths.max()), _STEP)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    return mix(np.add.reduceat(_BYTE_CODE[codes[inside]] * powers[place], first) + lengths.astype(np.uint64))
+_STEP, _BACK = 0xD1342543DE82EF95, pow(0xD1342543DE82EF95, -1, 1 << 64)
+#: Bytes of text that are hashed at once; a longer text is hashed alone.
+PIECE = 1 << 18
+_powers: dict[int, np.ndarray] = {}
 
 
-def shingle_hashes(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
-    """Sorted distinct hashes of the text's word shingles.
+def _powers_of(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of an odd number modulo 2**64; kept up to the length of a piece."""
+    known = _powers.get(base, np.ones(1, np.uint64))
+    while len(known) < n:
+        known = np.concatenate([known, known * np.uint64(pow(base, len(known), 1 << 64))])
+        if len(known) <= 2 * PIECE:
+            _powers[base] = known
+    return known[:n]
+
+
+def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes and hashes of the words of an encoded text."""
+    codes = np.frombuffer(text.translate(_LOWER), np.uint8)
+    blank = np.concatenate([[True], _BLANK[codes], [True]])
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    first, end = edges[::2], edges[1::2]
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_CODE[codes] * _powers_of(_STEP, len(codes)))])
+    return first, mix((sums[end] - sums[first]) * _powers_of(_BACK, len(codes) + 1)[first] + (end - first).astype(np.uint64))
+
+
+def shingle_sets(texts: Iterable[str | None], words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of every text's word shingles.
 
     A text of fewer words has one shingle, its whole word sequence; a text
-    without words has none.
+    without words has none. Short texts are hashed together.
     """
-    w = word_hashes(text)
-    if not len(w):
-        return w
-    size = min(words, len(w))
-    out = np.zeros(len(w) - size + 1, np.uint64)
-    for k in range(size):
-        out = out * _STEP + w[k : k + len(out)]
-    return np.unique(mix(out + np.uint64(size)))
+    waiting: list[bytes] = []
+    size = 0
+    for text in texts:
+        encoded = (text or "").encode("utf-8", "surrogatepass")
+        if waiting and size + len(encoded) > PIECE:
+            yield from _sets_of(waiting, words)
+            waiting, size = [], 0
+        waiting.append(encoded)
+        size += len(encoded) + 1
+    if waiting:
+        yield from _sets_of(waiting, words)
+
+
+def _sets_of(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
+    first, w = _word_hashes(b" ".join(texts))
+    ends = np.searchsorted(first, np.cumsum([len(t) + 1 for t in texts]))
+    rolled = np.zeros(max(0, len(w) - words + 1), np.uint64)
+    for k in range(words if len(rolled) else 0):
+        rolled = rolled * np.uint64(_STEP) + w[k : k + len(rolled)]
+    rolled = mix(rolled + np.uint64(words))
+    start = 0
+    for end in ends.tolist():
+        n = end - start
+        if n >= words:
+            yield np.unique(rolled[start : end - words + 1])
+        elif n:
+            short = np.zeros(1, np.uint64)
+            for k in range(start, end):
+                short = short * np.uint64(_STEP) + w[k : k + 1]
+            yield mix(short + np.uint64(n))
+        else:
+            yield np.empty(0, np.uint64)
+        start = end
+
+
+def shingle_hashes(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
+    """The set of one text."""
+    return next(shingle_sets([text], words))
