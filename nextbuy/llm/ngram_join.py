@@ -179,12 +179,14 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = cut(prefixes.filter("n_shingles > 0").groupBy(*key, "group").agg(F.min("doc_id").alias("node")).filter("node is not null"))
     groups = classes.groupBy("group").agg(F.min("node").alias("head"))
 
-    # One posting per prefix shingle and group; only shingles that two groups share go on.
+    # One posting per prefix shingle and group; only shingles that two groups share go on. Shingles that
+    # the same groups share, such as those of one passage, make one list, named by a hash of its groups.
     heads = groups.select(F.col("head").alias("doc_id"), "group")
     packed = prefixes.join(heads, ["doc_id", "group"]).select("doc_id", "prefix").dropDuplicates(["doc_id"])
     postings = packed.select(F.explode("prefix").alias("token"), F.col("doc_id").alias("head"))
     by_token = Window.partitionBy("token")
-    lists = cut(postings.withColumn("listed", F.count("*").over(by_token)).filter("listed > 1").drop("listed"))
+    listed = postings.withColumns({"n": F.count("*").over(by_token), "list": F.bit_xor(F.xxhash64("head")).over(by_token)}).filter("n > 1")
+    lists = cut(listed.select(F.col("list").alias("token"), "head").distinct())
 
     members = classes.join(groups, "group").select("node", "head", F.col("n_shingles").alias("n"))
     shared = members.groupBy("head").agg(F.count("*").alias("size")).filter("size > 1").select("head")
@@ -197,18 +199,18 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
         )
     )
 
-    component = in_play.select("node", F.col("node").alias("component"))
-    links, turn, busy = None, 0, True
-    while busy:
+    nodes = in_play.select("node")
+    component, links, enough, turn = nodes.withColumn("component", F.col("node")), None, in_play.count() / PIVOT_SHARE, 0
+    while True:
         # Pivots go on while they join many; what they leave apart is then compared in full.
         found = _verified(_pivot_pairs(_open_lists(entries, component), turn, percent), docs, bitmaps, percent)
-        busy = found.count() * PIVOT_SHARE > in_play.count()
         links = found if links is None else links.union(found)
-        component = connected_components(in_play.select("node"), links)
+        if found.count() <= enough:
+            break
+        component = connected_components(nodes, links)
         turn += 1
-    found = _verified(_all_pairs(_open_lists(entries, component), percent), docs, bitmaps, percent)
-    if not found.isEmpty():
-        component = connected_components(in_play.select("node"), links.union(found))
+    links = links.union(_verified(_all_pairs(_open_lists(entries, component), percent), docs, bitmaps, percent))
+    component = connected_components(nodes, links)
 
     labelled = classes.join(component, "node", "left").select(*key, F.coalesce("component", "node").alias("component_id"))
     return prefixes.select("doc_id", *key).join(labelled, key, "left").select(
