@@ -1,7 +1,7 @@
 """Chats with tool calls, formatted for training.
 
 Calls and results are linked by identifier, put in an order in which every call
-follows the results it uses, checked against the schemas of their tools, and
+of a turn follows the results it uses, checked against the schemas of their tools, and
 written as canonical JSON: keys in order, no blanks. A conversation is never
 gathered in one place; each of its events is a row with its place.
 """
@@ -36,29 +36,31 @@ def link_results(calls: DataFrame, results: DataFrame) -> DataFrame:
     return linked.withColumns({"content": F.col("_result.content"), "has_result": F.col("_result").isNotNull()}).drop("_result")
 
 
-def call_places(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, at, level): a topological order of the calls of each conversation.
+def call_levels(calls: DataFrame) -> DataFrame:
+    """(conv_id, call_id, level, misuse): a topological order of the calls within each turn.
 
-    A call comes at its own turn or at the latest turn among the calls whose
-    results it uses; ``level`` is one more than the highest of theirs, or 0.
-    Calls that wait for each other, or for such calls, have no row. Each round
-    settles one level of all conversations.
+    Results of earlier turns are there when a turn begins, so only calls that
+    use each other within a turn need an order: ``level`` is one more than the
+    highest level used, or 0. ``misuse`` lists results that come from a later
+    turn or from no call. Calls that wait for each other, or for such calls,
+    have no row. Each round settles one level of all turns.
     """
     used = F.regexp_extract_all("arguments", F.lit(r'"\Q' + RESULT_OF + r'\E([^"]+)"'), F.lit(1))
-    known = calls.select("conv_id", "call_id", "turn")
-    uses = calls.select("conv_id", "call_id", "turn", F.explode(F.array_distinct(used)).alias("used"))
-    waiting = cut(uses.join(known.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"]))
-    settled = cut(known.join(waiting, ["conv_id", "call_id"], "left_anti").select("conv_id", "call_id", F.col("turn").alias("at"), F.lit(0).alias("level")))
+    known = calls.select("conv_id", F.col("call_id").alias("used"), F.col("turn").alias("used_turn"))
+    uses = cut(calls.select("conv_id", "call_id", "turn", F.explode(F.array_distinct(used)).alias("used")).join(known, ["conv_id", "used"], "left"))
+    wrong = F.when(F.col("used_turn").isNull(), F.concat(F.lit("unknown result "), "used")).when(F.col("used_turn") > F.col("turn"), F.concat(F.lit("later result "), "used"))
+    misuse = uses.groupBy("conv_id", "call_id").agg(F.array_sort(F.collect_set(wrong)).alias("misuse"))
+    waiting = cut(uses.filter("used_turn = turn").select("conv_id", "call_id", "used"))
+    settled = cut(calls.select("conv_id", "call_id").join(waiting, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(0)))
     while not waiting.isEmpty():
-        met = settled.select("conv_id", F.col("call_id").alias("used"), "at", "level")
-        joined = waiting.join(met, ["conv_id", "used"], "left").groupBy("conv_id", "call_id")
-        state = joined.agg(F.greatest(F.max("turn"), F.max("at")).alias("at"), (F.max("level") + 1).alias("level"), F.bool_and(F.col("level").isNotNull()).alias("ready"))
+        met = settled.withColumnRenamed("call_id", "used")
+        state = waiting.join(met, ["conv_id", "used"], "left").groupBy("conv_id", "call_id").agg((F.max("level") + 1).alias("level"), F.bool_and(F.col("level").isNotNull()).alias("ready"))
         ready = cut(state.filter("ready").drop("ready"))
         if ready.isEmpty():
             break
         settled = settled.union(ready)
         waiting = cut(waiting.join(ready, ["conv_id", "call_id"], "left_anti"))
-    return settled
+    return settled.join(misuse, ["conv_id", "call_id"], "left")
 
 
 def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -100,8 +102,8 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
     call_id, tool, arguments) and ``results`` (conv_id, turn, call_id, content).
     Sorted by the five leading columns, nulls first, each conversation reads in
     order: a turn's message, then its calls, each followed by its result.
-    ``errors`` of a call lists what its arguments break, ``no result`` and
-    ``circular``; it is empty for everything else.
+    ``errors`` of a call lists what its arguments break, results it can't use,
+    ``no result`` and ``circular``; it is empty for everything else.
 
     Calls and results need a conversation and an identifier; of calls that
     repeat both, the earliest stays. Results without a call are left out.
@@ -110,18 +112,19 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
     """
     named = calls.filter("conv_id is not null and call_id is not null")
     once = cut(named.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "tool", "arguments")).alias("c")).select("conv_id", "call_id", "c.*"))
-    ordered = link_results(once, results).join(call_places(once), ["conv_id", "call_id"], "left").join(argument_errors(once, schemas), ["conv_id", "call_id"], "left")
+    ordered = link_results(once, results).join(call_levels(once), ["conv_id", "call_id"], "left").join(argument_errors(once, schemas), ["conv_id", "call_id"], "left")
+    misuse = F.coalesce("misuse", F.array().cast("array<string>"))
     other = F.array_compact(F.array(F.when(~F.col("has_result"), F.lit("no result")), F.when(F.col("level").isNull(), F.lit("circular"))))
     no_errors = F.array().cast("array<string>")
     arguments = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.col("arguments"))
     call = _json(role=F.lit("assistant"), tool_call_id=F.col("call_id"), name=F.col("tool"), arguments=arguments)
     result = _json(role=F.lit("tool"), tool_call_id=F.col("call_id"), content=F.col("content"))
     parts = F.array(
-        F.struct(F.lit(1).alias("part"), call.alias("message"), F.concat(F.coalesce("errors", no_errors), other).alias("errors")),
+        F.struct(F.lit(1).alias("part"), call.alias("message"), F.concat(F.coalesce("errors", no_errors), misuse, other).alias("errors")),
         F.struct(F.lit(2).alias("part"), F.when(F.col("has_result"), result).alias("message"), no_errors.alias("errors")),
     )
     last = F.lit((1 << 31) - 1)
-    events = ordered.select("conv_id", F.coalesce("at", "turn").alias("turn"), F.coalesce("level", last).alias("level"), "call_id", F.inline(parts)).filter("message is not null")
+    events = ordered.select("conv_id", "turn", F.coalesce("level", last).alias("level"), "call_id", F.inline(parts)).filter("message is not null")
     said = messages.select(
         "conv_id", "turn", F.lit(None).cast("int").alias("level"), F.lit(None).cast("string").alias("call_id"), F.lit(0).alias("part"),
         _json(role=F.col("role"), content=F.col("text")).alias("message"), no_errors.alias("errors"),
