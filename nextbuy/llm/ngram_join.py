@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.llm.components import connected_components
 from nextbuy.llm.shingles import mix, shingle_sets
-from nextbuy.workspace import cut, ship_code
+from nextbuy.workspace import cut, session_conf, ship_code
 
 #: Counters in each of the two rows of the shingle frequency sketch; its size does not depend on the corpus.
 COUNTERS = 1 << 18
@@ -30,6 +30,7 @@ COUNTERS = 1 << 18
 BITMAP_BITS = 1 << 14
 #: Pivots are tried again while they link more than one in so many documents.
 PIVOT_SHARE = 50
+BATCH_ROWS = 1000
 #: Bits of the filter that tells which texts take part in a comparison.
 FILTER_BITS = 1 << 26
 
@@ -174,6 +175,12 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     An empty table gives an empty result.
     """
     ship_code(docs.sparkSession)
+    # Python workers hold a batch of texts at a time.
+    with session_conf(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BATCH_ROWS)}):
+        return _components(docs, percent)
+
+
+def _components(docs: DataFrame, percent: int) -> DataFrame:
     prefixes = cut(_prefixes(docs.select("doc_id", "text"), percent))
     key = ["low", "high", "n_shingles"]
     classes = cut(prefixes.filter("n_shingles > 0").groupBy(*key, "group").agg(F.min("doc_id").alias("node")).filter("node is not null"))
