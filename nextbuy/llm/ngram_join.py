@@ -28,6 +28,7 @@ from nextbuy.workspace import cut, session_conf, ship_code
 COUNTERS = 1 << 18
 #: Widest bitmap of a set.
 BITMAP_BITS = 1 << 14
+OUTLINE_BITS = 1 << 10
 #: Pivots are tried again while they link more than one in so many documents.
 PIVOT_SHARE = 50
 BATCH_ROWS = 1000
@@ -67,6 +68,13 @@ def bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(held).tobytes()
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of fixed width as 64-bit numbers, small enough to compare inside a join."""
+    held = np.zeros(OUTLINE_BITS, bool)
+    held[(shingles >> np.uint64(40)).astype(np.int64) & (OUTLINE_BITS - 1)] = True
+    return np.packbits(held).view(np.int64)
+
+
 def _prefixes(docs: DataFrame, percent: int) -> DataFrame:
     """Per document its set size, a 128-bit key of its set, a key of its group, the prefix and a bitmap."""
     sketch = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
@@ -83,10 +91,10 @@ def _prefixes(docs: DataFrame, percent: int) -> DataFrame:
                 low = int(np.add.reduce(mix(s + np.uint64(1))).astype(np.int64))
                 high = int(np.add.reduce(mix(s ^ np.uint64(0x5851F42D4C957F2D))).astype(np.int64))
                 group = int(mix(np.array([np.add.reduce(mix(prefix + np.uint64(n)))], np.uint64)).astype(np.int64)[0])
-                out.append((doc_id, n, low, high, group, (prefix >> np.uint64(16)).astype(np.int64), bitmap(s)))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "low", "high", "group", "prefix", "bits"])
+                out.append((doc_id, n, low, high, group, (prefix >> np.uint64(16)).astype(np.int64), bitmap(s), outline(s)))
+            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "low", "high", "group", "prefix", "bits", "outline"])
 
-    return docs.select("doc_id", "text").mapInPandas(build, "doc_id long, n_shingles long, low long, high long, group long, prefix array<long>, bits binary")
+    return docs.select("doc_id", "text").mapInPandas(build, "doc_id long, n_shingles long, low long, high long, group long, prefix array<long>, bits binary, outline array<long>")
 
 
 def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
@@ -198,7 +206,7 @@ def _components(docs: DataFrame, percent: int) -> DataFrame:
     members = classes.join(groups, "group").select("node", "head", F.col("n_shingles").alias("n"))
     shared = members.groupBy("head").agg(F.count("*").alias("size")).filter("size > 1").select("head")
     in_play = cut(members.join(lists.select("head").union(shared).distinct(), "head"))
-    bitmaps = cut(prefixes.select(F.col("doc_id").alias("node"), "bits").join(in_play.select("node", "n"), "node").dropDuplicates(["node"]))
+    bitmaps = cut(prefixes.select(F.col("doc_id").alias("node"), "bits", "outline").join(in_play.select("node", "n"), "node").dropDuplicates(["node"]))
     # A group is a list of its own: its members share the whole prefix.
     entries = cut(
         lists.join(in_play, "head").select("token", "node", "n").union(
@@ -216,7 +224,7 @@ def _components(docs: DataFrame, percent: int) -> DataFrame:
             break
         component = connected_components(nodes, links)
         turn += 1
-    links = links.union(_verified(_all_pairs(_open_lists(entries, component), percent), docs, bitmaps, percent))
+    links = links.union(_verified(_all_pairs(_open_lists(entries, component).join(bitmaps.select("node", "outline"), "node"), percent), docs, bitmaps, percent))
     component = connected_components(nodes, links)
 
     labelled = classes.join(component, "node", "left").select(*key, F.coalesce("component", "node").alias("component_id"))
@@ -251,7 +259,10 @@ def _pivot_pairs(lists: DataFrame, turn: int, percent: int) -> DataFrame:
 
 
 def _all_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """Every pair of one list that lies in two components and has compatible sizes."""
-    a = lists.select("token", F.col("node").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    b = lists.select("token", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    return a.join(b, "token").filter((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _sizes_fit(F.col("na"), F.col("nb"), percent)).select("a", "b").distinct()
+    """Pairs of one list that lie in two components and whose sizes and outlines allow them to reach the threshold."""
+    a = lists.select("token", F.col("node").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"), F.col("outline").alias("oa"))
+    b = lists.select("token", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), F.col("outline").alias("ob"))
+    lacks = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda total, n: total + n)
+    common = F.least(F.col("na") - lacks("oa", "ob"), F.col("nb") - lacks("ob", "oa"))
+    reach = common * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
+    return a.join(b, "token").filter((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _sizes_fit(F.col("na"), F.col("nb"), percent) & reach).select("a", "b").distinct()
