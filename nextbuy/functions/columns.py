@@ -15,11 +15,11 @@ AMOUNT_TYPE = "decimal(18,2)"
 SPEND_TYPE = "decimal(28,2)"
 
 # An optionally signed numeral with at most two decimals (the refined order amount).
-_AMOUNT_2DP = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+_AMOUNT_2DP = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 # An optionally signed numeral with any number of decimals (the store feed amount).
-_AMOUNT_ANY = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_AMOUNT_ANY = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Year-month-day with a four-digit year and one- or two-digit month and day.
-_ISO_DAY = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+_ISO_DAY = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -81,32 +81,13 @@ def feature_names(stores: list[str], lags=LAGS, sources=SOURCES) -> list[str]:
     return [feature_column(s, lag, src) for s in stores for lag in lags for src in sources]
 
 
-def observed_features(lag_counts: DataFrame, stores: list[str], lags=LAGS) -> list[str]:
-    """Columns for the (store, lag, source) combinations that occur, in the fixed order.
-
-    As in a pivot of the counts, a combination nobody has gets no column, so
-    training and scoring tables can differ and must be checked before use.
-    The distinct combinations are at most stores x lags x sources.
-    """
-    seen = {
-        feature_column(r["storeid"], r["lag"], r["source"])
-        for r in lag_counts.filter(F.col("storeid").isin(*stores)).select("storeid", "lag", "source").distinct().collect()
-    }
-    return [n for n in feature_names(stores, lags) if n in seen]
-
-
-def wide_features(lag_counts: DataFrame, stores: list[str], lags=LAGS, names: list[str] | None = None) -> DataFrame:
-    """One row per user and one zero-filled column per observed (store, lag, source)."""
-    if names is None:
-        names = observed_features(lag_counts, stores, lags)
+def wide_features(lag_counts: DataFrame, stores: list[str], lags=LAGS) -> DataFrame:
+    """One row per user and one zero-filled column per (store, lag, source), also for combinations without events."""
+    names = feature_names(stores, lags)
     keyed = lag_counts.filter(F.col("storeid").isin(*stores)).withColumn(
         "feature", F.format_string("f_s%02d_l%d_%s", F.col("storeid").cast("int"), F.col("lag"), F.col("source"))
     )
-    wide = keyed.groupBy("userid").pivot("feature", names).agg(F.sum("n"))
-    for n in names:
-        if n not in wide.columns:
-            wide = wide.withColumn(n, F.lit(None).cast("bigint"))
-    return wide.select("userid", *names).fillna(0, names)
+    return keyed.groupBy("userid").pivot("feature", names).agg(F.sum("n")).fillna(0, names)
 
 
 def store_training_table(activity: DataFrame, anchor: dt.date = LABEL_MONTH, stores: list[str] = STORES) -> DataFrame:

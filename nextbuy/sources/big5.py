@@ -22,14 +22,14 @@ _LENIENT = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErr
 def decode_checked(df: DataFrame, binary_col: str, text_col: str = "text", ok_col: str = "valid") -> DataFrame:
     """Decode a BIG5 binary column and flag whether the bytes were valid BIG5.
 
-    A line is valid when decoding and re-encoding gives back the same bytes:
-    undecodable bytes turn into a replacement character that does not encode back.
+    Undecodable bytes turn into the replacement character U+FFFD, which BIG5
+    itself does not have; a line without it is valid.
     """
     spark = df.sparkSession
     with session_conf(spark, _LENIENT):
         text = F.decode(F.col(binary_col), CHARSET)
         out = df.withColumn(text_col, text).withColumn(
-            ok_col, F.coalesce(F.encode(F.col(text_col), CHARSET) == F.col(binary_col), F.lit(False))
+            ok_col, F.coalesce(~F.col(text_col).contains("\ufffd"), F.lit(False))
         )
     return out
 
@@ -62,6 +62,8 @@ def write_big5_lines(df: DataFrame, path: str, line_col: str = "line", order_by:
             .option("sep", "\t")
             .option("quote", "")
             .option("escape", "")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .mode("errorifexists")
             .csv(path)
         )

@@ -44,6 +44,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("dateFormat", "yyyy-MM-dd")
         .option("emptyValue", "")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .mode("errorifexists")
         .csv(path)
     )

@@ -24,20 +24,14 @@ def test_lag_counts_and_training_rows(spark):
     u2 = {k: x for k, x in rows["u2"].items() if k.startswith("f_") and x}
     assert u2 == {"f_s01_l1_order": 1, "f_s01_l2_view": 2, "f_s11_l2_order": 1}
     assert rows["u1"]["y_s01"] == 1 and rows["u2"]["y_s02"] == 1 and rows["u5"]["y_s01"] == 0
-    # Only combinations that occur get a column; all 13 stores get a label.
-    assert len([c for c in t.columns if c.startswith("f_")]) == 7
+    # Every store, lag and source has a column, also without events.
+    assert [c for c in t.columns if c.startswith("f_")] == sf.feature_names(sf.STORES) and len(sf.feature_names(sf.STORES)) == 78
     assert len([c for c in t.columns if c.startswith("y_")]) == 13
 
 
-def test_differing_features_stop_the_fit(spark):
-    import pytest
-
+def test_stores_with_empty_months_keep_their_features(spark):
     o, v = store_logs(spark)
-    p = StorePredictor(o, v)
-    (m,) = p.feature_match().collect()
-    assert m.matches is False
-    with pytest.raises(ValueError):
-        p.models()
+    assert tuple(StorePredictor(o, v).feature_match().first()) == (78, 78, True)
 
 
 def test_bag_plan(spark):
