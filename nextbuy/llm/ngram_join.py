@@ -7,10 +7,12 @@ are indexed once; pairs of groups that share a prefix shingle and have
 compatible sizes are expanded to their members and verified on the whole sets.
 
 Large groups of near copies are not compared pair by pair. Each list of groups
-under one shingle is first compared with a pivot; connected members need no
-further comparison. When pivots bring few new links, all pairs that still lie in
-different components are compared, so no link between components is lost. A
-bitmap of each set rules out most pairs before whole sets are read.
+under one shingle is first compared with its most central member, the one that
+meets most others over all its lists: edits give a copy shingles of its own, so
+the text that all copies stem from is the most central. Connected members need
+no further comparison. When such pivots bring few new links, all pairs that
+still lie in different components are compared, so no link between components
+is lost. A bitmap of each set rules out most pairs before whole sets are read.
 """
 
 from __future__ import annotations
@@ -208,11 +210,11 @@ def _components(docs: DataFrame, percent: int) -> DataFrame:
     in_play = cut(members.join(lists.select("head").union(shared).distinct(), "head"))
     bitmaps = cut(prefixes.select(F.col("doc_id").alias("node"), "bits", "outline").join(in_play.select("node", "n"), "node").dropDuplicates(["node"]))
     # A group is a list of its own: its members share the whole prefix.
-    entries = cut(
-        lists.join(in_play, "head").select("token", "node", "n").union(
-            in_play.join(shared, "head").select(F.xxhash64("head", F.lit("group")).alias("token"), "node", "n")
-        )
+    listed = lists.join(in_play, "head").select("token", "node", "n").union(
+        in_play.join(shared, "head").select(F.xxhash64("head", F.lit("group")).alias("token"), "node", "n")
     )
+    meets = listed.withColumn("meets", F.count("*").over(Window.partitionBy("token")))
+    entries = cut(meets.withColumn("meets", F.sum("meets").over(Window.partitionBy("node"))))
 
     nodes = in_play.select("node")
     component, links, enough, turn = nodes.withColumn("component", F.col("node")), None, in_play.count() / PIVOT_SHARE, 0
@@ -251,18 +253,22 @@ def _open_lists(entries: DataFrame, component: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(lists: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Every entry with its list's pivot. Lists use one of four orders, so that each node meets several pivots."""
-    order = F.xxhash64("node", F.pmod("token", F.lit(4)), F.lit(turn))
-    pivot = F.min(F.struct(order, "node", "n", "component")).over(Window.partitionBy("token"))
+    """Every entry with its list's pivot: the member that meets most others. Later turns choose it from another eighth of the members."""
+    passed_over = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(8)) > 0 if turn else F.lit(False)
+    pivot = F.min(F.struct(passed_over.alias("passed_over"), -F.col("meets"), "node", "n", "component")).over(Window.partitionBy("token"))
     met = lists.withColumn("pivot", pivot).filter((F.col("pivot.component") != F.col("component")) & _sizes_fit(F.col("pivot.n"), F.col("n"), percent))
     return met.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
 
 
 def _all_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs of one list that lie in two components and whose sizes and outlines allow them to reach the threshold."""
-    a = lists.select("token", F.col("node").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"), F.col("outline").alias("oa"))
-    b = lists.select("token", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), F.col("outline").alias("ob"))
-    lacks = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda total, n: total + n)
-    common = F.least(F.col("na") - lacks("oa", "ob"), F.col("nb") - lacks("ob", "oa"))
-    reach = common * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
-    return a.join(b, "token").filter((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _sizes_fit(F.col("na"), F.col("nb"), percent) & reach).select("a", "b").distinct()
+    words = range(OUTLINE_BITS // 64)
+    # Shingles that share a bit with another of their set: as many more than the common bits can be common.
+    hidden = F.col("n") - sum(F.bit_count(F.col("outline")[k]) for k in words)
+    sides = lists.select("token", "node", "n", "component", "outline", hidden.alias("hidden"))
+    a, b = sides.alias("a"), sides.alias("b")
+    common = F.least("a.hidden", "b.hidden") + sum(F.bit_count(F.col("a.outline")[k].bitwiseAND(F.col("b.outline")[k])) for k in words)
+    reach = common * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
+    apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
+    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & apart & _sizes_fit(F.col("a.n"), F.col("b.n"), percent) & reach)
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
