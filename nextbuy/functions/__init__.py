@@ -5,15 +5,12 @@ from nextbuy.functions.columns import (
     dash_target,
     decimal_amount,
     feature_column,
-    flags_to_list,
     iso_date,
     label_column,
     month_lag,
     month_start,
     nonempty,
     split_field,
-    store_label,
-    strip_label_prefix,
     submission_line,
     target_key,
     trimmed_decimal,
@@ -24,15 +21,12 @@ __all__ = [
     "dash_target",
     "decimal_amount",
     "feature_column",
-    "flags_to_list",
     "iso_date",
     "label_column",
     "month_lag",
     "month_start",
     "nonempty",
     "split_field",
-    "store_label",
-    "strip_label_prefix",
     "submission_line",
     "target_key",
     "trimmed_decimal",

@@ -85,16 +85,6 @@ def label_column(store: str) -> str:
     return f"y_s{int(store):02d}"
 
 
-def store_label(store: str | Column) -> Column:
-    """``store01`` .. ``store13``: the store number padded to two digits."""
-    return F.format_string("store%02d", _col(store).try_cast("int"))
-
-
-def strip_label_prefix(c: str | Column, prefix: str = "Response_") -> Column:
-    """Recover a target from a label name by dropping its prefix."""
-    return F.substring(_col(c), len(prefix) + 1, 1 << 30)
-
-
 def dash_target(c: str | Column) -> Column:
     """Target key with every dot replaced by a dash (``1.10.100`` -> ``1-10-100``)."""
     return F.translate(_col(c), ".", "-")
@@ -105,12 +95,6 @@ def split_field(line: str | Column, i: int) -> Column:
     return F.get(F.split(_col(line), ",", -1), i)
 
 
-def flags_to_list(flags: list[str]) -> Column:
-    """1-based positions of the non-zero flags, joined with commas (``2,10``)."""
-    picked = [F.when(F.col(f) != 0, F.lit(str(i + 1))) for i, f in enumerate(flags)]
-    return F.array_join(F.array_compact(F.array(*picked)), ",")
-
-
 def submission_line(userid: str | Column, items: str | Column) -> Column:
     """``userid^items``."""
     return F.concat(_col(userid), F.lit("^"), _col(items))

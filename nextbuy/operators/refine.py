@@ -103,14 +103,15 @@ def reject_views(raw: DataFrame) -> DataFrame:
 def redelivery_stats(raw: DataFrame, id_col: str, table_name: str) -> DataFrame:
     """Rows, distinct ids, repeated rows, and whether rows sharing an id are identical.
 
-    Rows are grouped by id once; each group's distinct whole-row count tells
-    whether its copies are verbatim (NULLs compare equal). Partial aggregation
-    keeps a hot id from landing in one task with all of its copies.
+    Rows are grouped by id once; each group's distinct digests of whole rows tell
+    whether its copies are verbatim (NULLs compare equal, and differ from empty
+    text). Long texts stay out of the shuffle, and partial aggregation keeps a
+    hot id from landing in one task with all of its copies.
     """
-    others = [c for c in raw.columns if c != id_col]
+    row = F.to_json(F.struct(*[F.col(c) for c in raw.columns if c != id_col]))
     per_id = raw.groupBy(id_col).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_distinct(F.struct(*[F.col(c) for c in others])).alias("variants"),
+        F.count_distinct(F.sha2(row, 256)).alias("variants"),
     )
     return per_id.agg(
         F.lit(table_name).alias("table_name"),

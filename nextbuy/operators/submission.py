@@ -35,11 +35,6 @@ def store_flags(predictions: DataFrame, stores: list[str]) -> DataFrame:
     return predictions.groupBy("userid").agg(*cols)
 
 
-def flag_total(flags: DataFrame, columns: list[str]) -> F.Column:
-    """Sum of the flag columns of a row."""
-    return F.aggregate(F.array(*[F.col(c) for c in columns]), F.lit(0), lambda acc, x: acc + x)
-
-
 def write_submission(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column as BIG5 text ordered by ``userid``, no header."""
     write_big5_lines(lines.select("userid", "line"), path, "line", order_by="userid")

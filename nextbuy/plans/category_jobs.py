@@ -15,6 +15,7 @@ from nextbuy.operators.refine import refine_orders, refine_views
 from nextbuy.plans import category as cat
 from nextbuy.plans.refine_jobs import REFINED_ORDERS_SQL, REFINED_VIEWS_SQL
 from nextbuy.sources import tables
+from nextbuy.workspace import new_run_id, output_root
 
 # Usable activity of both refined logs: a non-empty user, a parsed day and a store.
 ACTIVITY_CTE = f"""
@@ -228,38 +229,58 @@ def keep_supported_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_one_vs_rest_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training example against every catalogue target of its store, with its 0/1 label.
 
-    The store's target list is catalogue-sized and broadcast, so the fan-out
-    happens map-side; labels are attached with one shuffle join.
+    Each example first gathers the targets it is positive for, so the fan-out
+    needs no further lookup of labels.
     """
     p = _predictor(spark, data_dir)
-    rows = p.training_rows()
-    examples = rows.select("storeid", "period", "userid").distinct()
-    targets = F.broadcast(p.target_index().select("storeid", "target_id"))
-    labels = rows.filter(F.col("label") == 1).select("storeid", "period", "userid", "target_id", "label")
-    return (
-        examples.join(targets, ["storeid"])
-        .join(labels, ["storeid", "period", "userid", "target_id"], "left")
-        .select("target_id", "storeid", "period", "userid", F.coalesce("label", F.lit(0)).cast("int").alias("label"))
+    bought = F.collect_set(F.when(F.col("label") == 1, F.col("target_id"))).alias("bought")
+    examples = p.training_rows().groupBy("storeid", "period", "userid").agg(bought)
+    return examples.join(p.target_index().select("storeid", "target_id"), "storeid").select(
+        "target_id", "storeid", "period", "userid", F.array_contains("bought", F.col("target_id")).cast("int").alias("label")
     )
 
 
-def category_wide_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per store, window month and user with a spend and a view column per catalogue target.
+def _training_matrix(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Lists of spend, views and labels per (storeid, period, userid), in the order of ``pos`` in the store's targets."""
+    cell = F.struct("pos", F.struct("spend", "views", "label"))
+    cells = rows.join(index, ["storeid", "target_id"]).groupBy("storeid", "period", "userid").agg(
+        F.map_from_entries(F.collect_list(cell)).alias("cells")
+    )
+    places = index.groupBy("storeid").agg(F.array_sort(F.collect_list("pos")).alias("places"))
+
+    def entries(field: str, kind: str):
+        return F.transform("places", lambda i: F.coalesce(F.try_element_at("cells", i)[field], F.lit(0)).cast(kind))
+
+    return cells.join(places, "storeid").select(
+        "storeid", "period", "userid",
+        entries("spend", "decimal(28,2)").alias("spend"), entries("views", "bigint").alias("views"), entries("label", "int").alias("labels"),
+    )
 
-    Columns are ``order_<key>`` and ``view_<key>`` with the target key's dots
-    and dashes written as underscores; a target of another store is 0.
+
+def category_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, views and next-month labels of every training example, one list entry per target of its store.
+
+    The targets and their list positions (from 0) are written next to the
+    matrix, under ``category_matrix/targets`` in the output root.
     """
     p = _predictor(spark, data_dir)
-    names = [r["target_id"] for r in p.target_index().select("target_id").distinct().orderBy("target_id").collect()]
+    root, run = f"{output_root(spark)}/category_matrix", new_run_id()
+    p.target_index().select("storeid", "target_id", "pos").write.parquet(f"{root}/targets/run={run}")
+    _training_matrix(p.training_rows(), p.target_index()).write.parquet(f"{root}/matrix/run={run}")
+    return spark.read.parquet(f"{root}/matrix/run={run}")
 
-    def col_name(kind: str, t: str) -> str:
-        return f"{kind}_" + "".join(ch if ch.isalnum() else "_" for ch in t)
 
-    rows = p.training_rows()
-    order_cols = [F.sum(F.when(F.col("target_id") == t, F.col("spend"))).alias(col_name("order", t)) for t in names]
-    view_cols = [F.sum(F.when(F.col("target_id") == t, F.col("views"))).alias(col_name("view", t)) for t in names]
-    wide = rows.groupBy("storeid", "period", "userid").agg(*order_cols, *view_cols)
-    return wide.fillna(0)
+def category_wide_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training matrix with a column per list entry: ``order_<i>``, ``view_<i>`` and ``label_<i>``.
+
+    ``i`` is the target's position in its store's catalogue, which
+    :func:`category_training_matrix` writes as a table. Positions that a store
+    does not have are NULL.
+    """
+    matrix = category_training_matrix(spark, data_dir)
+    width = matrix.agg(F.max(F.size("spend"))).first()[0] or 0
+    lists = {"order": "spend", "view": "views", "label": "labels"}
+    return matrix.select("storeid", "period", "userid", *[F.get(c, F.lit(i)).alias(f"{kind}_{i}") for kind, c in lists.items() for i in range(width)])
 
 
 def category_bag_plan(spark: SparkSession, data_dir: str) -> DataFrame:

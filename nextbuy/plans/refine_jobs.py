@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.operators import refine as ops
 from nextbuy.sources import tables
-from nextbuy.sources.csv import write_csv
+from nextbuy.sources.csv import read_csv, write_csv
 from nextbuy.workspace import new_run_id, output_root
 
 # Refined orders in DuckDB SQL over the raw table, as a cross-check of refine_orders.
@@ -113,28 +113,30 @@ def refine_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     root; readers take the latest run, so a rerun replaces what the prediction
     jobs see without appending to it. Row counts are read back from the files.
     """
-    root = f"{output_root(spark)}/refined"
-    run = new_run_id()
-    outputs = [
-        ("orders", refine_orders(spark, data_dir).select(*ops.ORDER_COLUMNS)),
-        ("views", refine_views(spark, data_dir).select(*ops.VIEW_COLUMNS)),
-    ]
-    counts = []
-    for name, df in outputs:
-        path = f"{root}/{name}/run={run}"
-        write_csv(df, path)
-        counts.append((name, spark.read.option("header", "true").csv(path).count()))
+    counts = [(name, read_csv(spark, path).count()) for name, path in _write_refined(spark, data_dir).items()]
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
-def read_refined(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the latest refined CSV folder written by :func:`refine_logs` with typed columns."""
-    from nextbuy.workspace import read_latest
+def _write_refined(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Write both refined logs as new CSV folders; their paths by output name."""
+    run = new_run_id()
+    paths = {name: f"{output_root(spark)}/refined/{name}/run={run}" for name in ("orders", "views")}
+    write_csv(refine_orders(spark, data_dir).select(*ops.ORDER_COLUMNS), paths["orders"])
+    write_csv(refine_views(spark, data_dir).select(*ops.VIEW_COLUMNS), paths["views"])
+    return paths
+
 
-    df = read_latest(spark, f"{root}/refined", name, "csv", header="true")
-    if "amt" in df.columns:
-        df = df.withColumn("amt", F.col("amt").try_cast("decimal(18,2)"))
-    return df.withColumn("dates", F.col("dates").try_cast("date"))
+def load_refined_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the refined logs, then load the written files as one typed activity log.
+
+    ``source`` is ``order`` or ``view``; views have no amount. Null and empty
+    text are both NULL here, since both are written as an empty field.
+    """
+    paths = _write_refined(spark, data_dir)
+    orders = read_csv(spark, paths["orders"]).withColumns({"source": F.lit("order"), "amt": F.col("amt").cast("decimal(18,2)")})
+    views = read_csv(spark, paths["views"]).withColumns({"source": F.lit("view"), "amt": F.lit(None).cast("decimal(18,2)")})
+    log = orders.unionByName(views).withColumn("dates", F.col("dates").cast("date"))
+    return log.select("source", "storeid", "catid_1", "catid_2", "amt", "userid", "dates", "target_id")
 
 
 def reject_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,36 +1,16 @@
-"""CSV scans and sinks for the refined logs and hand-made extracts."""
+"""CSV files of the refined logs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from nextbuy.workspace import cut, session_conf
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A folder written by :func:`write_csv`, every column as text named by the header; empty fields are NULL.
 
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV with column types inferred from the data."""
-    return spark.read.csv(path, header=True, inferSchema=True)
-
-
-def scan_csv_strings(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """A headed CSV, every column as text, quotes read as ordinary characters."""
-    return spark.read.csv(path, header=True, quote="", encoding=encoding)
-
-
-def scan_csv_big5(spark: SparkSession, path: str) -> DataFrame:
-    """As :func:`scan_csv_strings` for a BIG5-encoded file.
-
-    The BIG5 charset is only allowed while the read runs, so the rows are
-    materialized in the checkpoint folder before the setting is restored.
+    Values may hold line breaks, so each part file is read by one task.
     """
-    with session_conf(spark, {"spark.sql.legacy.javaCharsets": "true"}):
-        return cut(spark.read.csv(path, header=True, quote="", encoding="Big5"))
-
-
-def scan_csv_positional(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A CSV whose first line is skipped and whose fields are named by position."""
-    return spark.read.schema(schema).csv(path, header=True, quote="", enforceSchema=True)
+    return spark.read.csv(path, header=True, multiLine=True, lineSep="\n")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

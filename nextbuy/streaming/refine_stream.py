@@ -22,13 +22,12 @@ from nextbuy.workspace import checkpoint_dir, output_root
 
 
 def raw_stream(spark: SparkSession, feed_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over ``<feed_dir>/<table>*.parquet``, taking the schema from the files already there."""
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(feed_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A file stream over ``<feed_dir>/<table>*.parquet``, files or folders of part files, with the schema of those already there."""
+    landed = f"{feed_dir}/{table}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(landed).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(feed_dir)
+    return reader.parquet(landed)
 
 
 def start_refining(

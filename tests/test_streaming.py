@@ -40,3 +40,11 @@ def test_views_stream_keeps_repeats(spark, data_root):
     whole = refine_views(spark.read.parquet(f"{data_root}/odd/page_views_raw.parquet"))
     assert got.count() == whole.count()
     assert _rows(got) == _rows(whole)
+
+
+def test_orders_stream_reads_a_table_stored_as_part_files(spark, data_root, tmp_path):
+    raw = spark.read.parquet(f"{data_root}/odd/order_lines_raw.parquet")
+    raw.repartition(3).write.parquet(f"{tmp_path}/order_lines_raw.parquet")
+    assert _rows(refine_orders_stream(spark, str(tmp_path))) == _rows(refine_orders(raw))
+    raw.limit(5).write.mode("append").parquet(f"{tmp_path}/order_lines_raw.parquet")
+    assert refine_orders_stream(spark, str(tmp_path)).count() == raw.count() + 5
