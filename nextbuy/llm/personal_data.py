@@ -1,10 +1,11 @@
-"""Personal data in texts, and the words around it that give it away.
-
-Addresses and numbers are found by pattern. How much a nearby word reveals is
-estimated from the whole corpus: of the documents that use the word, the share
-that has the same address or number beside it. Words above the threshold are
-marked for removal where they stand next to that entity; words above a lower
-one are marked to be generalised.
+"""Personal data in texts, and the words that give it away.
+
+Addresses and numbers are found by pattern. How much a word reveals of one is
+estimated from the whole corpus: the pointwise mutual information of the two,
+counted over whole documents, as a share of the information that the address
+or number itself carries. Words above the threshold are marked for removal
+wherever they stand in a text with that entity; words above a lower one are
+marked to be generalised.
 """
 
 from __future__ import annotations
@@ -12,16 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.spans import in_order, match_spans
+from nextbuy.llm.spans import in_order, match_spans, no_spans
 from nextbuy.workspace import cut
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Words within so many characters of an entity are judged.
-NEAR = 60
-#: An entity and a word must meet in so many different texts before their tie counts.
-LEAST_TEXTS = 3
-#: Share of a word's documents with the entity beside it, from which on the word is removed or generalised.
-REMOVE_SHARE, GENERALISE_SHARE = 0.5, 0.2
+#: Share of an entity's information that a word must give away to be removed or generalised.
+REMOVE_SHARE, GENERALISE_SHARE = 0.9, 0.8
+#: So many further documents, in which word and entity are independent, are added to those of a word. They damp chance meetings of rare words.
+PRIOR_DOCUMENTS = 1
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
@@ -58,45 +57,65 @@ def entity_spans(text: Column) -> Column:
     )
 
 
-def _words_near(text: Column, span: Column) -> Column:
-    """Spans of the whole words next to an entity, with places in the text."""
-    before_at = F.greatest(span["start"] - NEAR, F.lit(0))
-    after_at = span["end"]
-    # A word that the window cuts off at its outer end is left out.
-    before = F.regexp_replace(F.substring(text, before_at + 1, span["start"] - before_at), r"^\p{L}+", "")
-    cut_off = span["start"] - before_at - F.char_length(before)
-    after = F.regexp_replace(F.substring(text, after_at + 1, F.lit(NEAR)), r"\p{L}+$", "")
-    moved = lambda words, by: F.transform(words, lambda w: F.struct(F.lower(w["match"]).alias("word"), (w["start"] + by).alias("start"), (w["end"] + by).alias("end")))
-    return F.concat(moved(match_spans("term", before, _WORD), before_at + cut_off), moved(match_spans("term", after, _WORD), after_at))
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    # In lower case, a capital I with a dot leaves a combining dot behind.
+    lowered = lambda w: F.translate(F.lower(w), "\u0307", "")
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), lowered))
 
 
-def telling_words(mentions: DataFrame, docs: DataFrame) -> DataFrame:
-    """(entity, word, share): words whose documents often have the entity beside them.
+def _same_documents(found: DataFrame) -> DataFrame:
+    """(row_key, group, holders): the entities of each text, those that occur in the same documents as one group.
 
-    ``mentions`` has a row (row_key, text_key, entity, word) for every word next
-    to an entity. Documents of a word are counted over all of ``docs``.
+    Such entities share every figure, so a list of thousands of addresses is
+    judged once. ``holders`` counts the documents of the group.
     """
-    pairs = mentions.groupBy("entity", "word").agg(F.countDistinct("row_key").alias("together"), F.countDistinct("text_key").alias("texts")).filter(F.col("texts") >= LEAST_TEXTS)
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))))
-    used = docs.select(words.alias("word")).groupBy("word").agg(F.count("*").alias("documents"))
-    return pairs.join(used, "word").withColumn("share", F.col("together") / F.col("documents")).filter(F.col("share") >= GENERALISE_SHARE).select("entity", "word", "share")
+    places = found.select("row_key", F.explode(F.array_distinct(F.transform("entities", lambda s: F.lower(s["match"])))).alias("entity"))
+    holders = F.count("*")
+    groups = places.groupBy("entity").agg(holders.alias("holders"), F.xxhash64(holders, F.sum(F.col("row_key").cast("decimal(20)"))).alias("group"))
+    return places.join(groups, "entity").select("row_key", "group", "holders").distinct()
+
+
+def telling_words(mentions: DataFrame, docs: DataFrame, total: int) -> DataFrame:
+    """(group, word, share): words that give away much of the information of an entity.
+
+    ``mentions`` has a row (group, holders, word) for every document with the
+    entity and every word in it. Documents of a word are counted over all of
+    ``docs``, which has ``total`` rows.
+    """
+    used = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("documents"))
+    pairs = mentions.groupBy("group", "holders", "word").agg(F.count("*").alias("together"))
+    expected = F.col("holders") / F.lit(total)
+    given_word = (F.col("together") + PRIOR_DOCUMENTS * expected) / (F.col("documents") + PRIOR_DOCUMENTS)
+    # An entity in every document carries no information.
+    judged = pairs.filter(F.col("holders") < total).join(used, "word").withColumn("share", F.log(given_word / expected) / -F.log(expected))
+    return judged.filter(F.col("share") >= GENERALISE_SHARE).select("group", "word", "share")
+
+
+def _term_spans(kind: str) -> Column:
+    """Spans of the words listed in the column ``kind``, outside the entities."""
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(kind, "|"), F.lit(r")(?!\p{L})"))
+    inside = lambda w: F.exists("entities", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
+    spans = F.filter(match_spans(kind, F.col("text"), pattern, only_if=_WORD), lambda w: ~inside(w))
+    lowered = F.transform(spans, lambda w: F.struct(w["kind"].alias("kind"), w["start"].alias("start"), w["end"].alias("end"), F.lower(w["match"]).alias("match")))
+    return F.when(F.size(kind) > 0, lowered).otherwise(no_spans())
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, entities, terms) per row of ``docs`` (doc_id, text).
 
     ``entities`` are the spans found by pattern. ``terms`` are spans of kind
-    ``remove`` or ``generalise``: words beside an entity that reveal it. A null
-    text counts as empty; repeated rows each keep their result.
+    ``remove`` or ``generalise``: words that reveal an entity of their text,
+    wherever they stand in it. A null text counts as empty; repeated rows each
+    keep their result.
     """
     text = F.coalesce("text", F.lit(""))
-    scanned = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("text_key"), text.alias("text"), entity_spans(text).alias("entities"))
-    near = F.transform("entities", lambda s: F.struct(F.lower(s["match"]).alias("entity"), _words_near(F.col("text"), s).alias("words")))
-    found = cut(scanned.withColumn("near", near).drop("text"))
-    mentions = found.select("row_key", "text_key", F.inline("near")).select("row_key", "text_key", "entity", F.inline("words"))
-    telling = telling_words(mentions, docs)
-    action = F.when(F.max("share") >= REMOVE_SHARE, "remove").otherwise("generalise")
-    marked = mentions.join(telling, ["entity", "word"]).groupBy("row_key", "start", "end", "word").agg(action.alias("kind"))
-    terms = marked.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", F.col("word").alias("match")))).alias("terms"))
-    none = F.slice("entities", 1, 0)
-    return found.join(terms, "row_key", "left").select("doc_id", in_order(F.col("entities"), KINDS, kind_first=True).alias("entities"), F.coalesce("terms", none).alias("terms"))
+    scanned = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), text.alias("text"), entity_spans(text).alias("entities"))
+    found = cut(scanned.withColumn("text", F.when(F.size("entities") > 0, F.col("text"))))
+    mentions = found.filter("text is not null").join(_same_documents(found), "row_key").select("row_key", "group", "holders", F.explode(_words(F.col("text"))).alias("word"))
+    telling = telling_words(mentions, docs, found.count())
+    marked = mentions.join(telling, ["group", "word"]).groupBy("row_key", "word").agg(F.max("share").alias("share"))
+    listed = lambda when: F.sort_array(F.collect_list(F.when(when, F.col("word"))))
+    words = marked.groupBy("row_key").agg(listed(F.col("share") >= REMOVE_SHARE).alias("remove"), listed(F.col("share") < REMOVE_SHARE).alias("generalise"))
+    terms = F.array_sort(F.concat(_term_spans("remove"), _term_spans("generalise")))
+    return found.join(words, "row_key", "left").select("doc_id", in_order(F.col("entities"), KINDS, kind_first=True).alias("entities"), F.coalesce(terms, no_spans()).alias("terms"))
