@@ -3,8 +3,9 @@
 A passage of ``m`` characters that occurs with at most ``k`` edits shares at
 least ``m + 1 - q * (k + 1)`` of its q-grams with the document, all within
 ``k`` diagonals of each other (a diagonal is the place in the document minus
-the place in the passage). Shared q-grams are counted in overlapping bands of
-diagonals; only bands that reach the bound are aligned.
+the place in the passage). Shared q-grams are counted by document, in overlapping bands of
+diagonals as wide as the passage's own edits ask for; only bands that reach the
+bound are aligned.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ class PassageIndex:
         lengths = np.array([len(p) for p in self.passages], np.int64)
         self.edits = np.minimum((lengths * EDIT_SHARE).astype(np.int64), lengths // Q - 1)
         self.needed = lengths + 1 - Q * (self.edits + 1)
-        self.width = int(self.edits.max(initial=0)) + 1
+        self.widths = self.edits + 1
         grams = [gram_hashes(p) for p in self.passages]
         items = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         places = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.empty(0, int)
@@ -90,11 +91,11 @@ class PassageIndex:
         self.grams, self.first, self.times = np.unique(every[order], return_index=True, return_counts=True)
         self.present = np.zeros(1 << _FILTER_BITS, bool)
         self.present[self.grams >> np.uint32(32 - _FILTER_BITS)] = True
-        self.overlap = int(lengths.max(initial=0)) + 2 * self.width
+        self.overlap = int(lengths.max(initial=0)) + 2 * int(self.widths.max(initial=1))
 
-    def bands(self, text: np.ndarray) -> np.ndarray:
-        """(passage, diagonal) of every band of ``text`` that shares enough q-grams with a passage."""
-        hashes = gram_hashes(text)
+    def bands(self, piece: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(passage, text, middle diagonal) of every band that shares enough q-grams with a passage; texts begin at ``starts``."""
+        hashes = gram_hashes(piece)
         at = np.flatnonzero(self.present[hashes >> np.uint32(32 - _FILTER_BITS)])
         row = np.minimum(np.searchsorted(self.grams, hashes[at]), len(self.grams) - 1)
         known = self.grams[row] == hashes[at]
@@ -102,27 +103,28 @@ class PassageIndex:
         times = self.times[row]
         posting = np.repeat(self.first[row] - np.cumsum(times) + times, times) + np.arange(times.sum())
         item, diagonal = self.items[posting], np.repeat(at, times) - self.places[posting] + self.overlap
+        # A shared q-gram lies in one text, whatever the diagonal.
+        text = np.repeat(np.searchsorted(starts, at, "right") - 1, times)
         # Bands are two widths wide and begin every width, so any run of diagonals of one width lies in one of them.
-        band = diagonal // self.width
-        key = (item << 40) | band
+        band = diagonal // self.widths[item]
+        n_bands = int(band.max(initial=0)) + 1
+        key = (item * len(starts) + text) * n_bands + band
         found, n = np.unique(np.concatenate([key, key - (band > 0)]), return_counts=True)
-        found = found[n >= self.needed[found >> 40]]
-        return np.stack([found >> 40, (found & ((1 << 40) - 1)) * self.width - self.overlap], axis=1)
+        item = found // n_bands // len(starts)
+        enough = n >= self.needed[item]
+        found, item = found[enough], item[enough]
+        middle = (found % n_bands + 1) * self.widths[item] - self.overlap
+        return zip(item.tolist(), (found // n_bands % len(starts)).tolist(), middle.tolist())
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """(text number, passage number, edits) of every passage found; the fewest edits of each pair."""
         best: dict[tuple[int, int], int] = {}
         for numbers, starts, piece in self._pieces(texts):
-            for item, diagonal in self.bands(piece):
-                middle = diagonal + self.width
-                # The text that holds the middle of the match; a match never spans two texts.
-                k = int(np.searchsorted(starts, middle + len(self.passages[item]) // 2, "right")) - 1
-                if k < 0:
-                    continue
+            for item, k, middle in self.bands(piece, starts):
                 begin, end = starts[k], starts[k + 1] if k + 1 < len(starts) else len(piece)
-                pair = (numbers[k], int(item))
+                pair = (numbers[k], item)
                 if best.get(pair) != 0:
-                    n = fewest_edits(self.passages[item], piece[begin:end], middle - begin, 2 * self.width)
+                    n = fewest_edits(self.passages[item], piece[begin:end], middle - begin, 2 * int(self.widths[item]))
                     if n <= self.edits[item]:
                         best[pair] = min(n, best.get(pair, n))
         for (number, item), n in best.items():

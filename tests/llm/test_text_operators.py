@@ -61,6 +61,14 @@ def test_passages_match_full_alignment(make, spark):
     assert decontaminate.find_passages(make(rows[:3]), bench.limit(0)).count() == 0
 
 
+def test_short_texts_are_found_beside_a_long_passage():
+    r = random.Random(6)
+    short, long = words(r, 18).encode(), words(r, 2000).encode()
+    index = decontaminate.PassageIndex([0, 1], [np.frombuffer(p, np.uint8) for p in (short, long)])
+    texts = [t for i in range(200) for t in (short, words(r, 1 + i % 30).encode())] + [long]
+    assert sorted(index.search(texts)) == [(i, 0, 0) for i in range(0, 400, 2)] + [(400, 1, 0)]
+
+
 def test_mix_meets_its_targets(spark):
     r = random.Random(3)
     rows = [(i, s, words(r, r.randrange(0, 60))) for i, s in enumerate(r.choices(["a", "b", "c", None], [60, 20, 4, 6], k=900))] + [(7, "b", None), (8, "a", " \n ")]
