@@ -3,8 +3,10 @@
 A line is parsed by its number of tokens and its first tokens, which lead to a
 leaf of fixed depth. Digits count as one variable field. In a leaf, two lines
 follow the same template when they agree on at least two thirds of the tokens
-that remain, taken as three runs; the third run is the variable field. Each
-template keeps its lines in the first document and loses them in all others.
+that remain, taken as three runs; the third run is the variable field. In a
+shorter line, any one token may be the variable field. The fewer tokens agree,
+the more documents must share a template before it counts. Each template keeps
+its lines in the first document and loses them in all others.
 """
 
 from __future__ import annotations
@@ -12,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Lines with fewer tokens recur by chance and are kept.
-LEAST_TOKENS = 6
+#: Lines that agree on so many tokens recur from two documents on; each token less asks for twice as many.
+SURE_TOKENS = 6
 #: Leading tokens that lead to a leaf.
 DEPTH = 3
-#: From so many tokens on, a run of the line may vary; shorter lines must agree on every token but their numbers.
+#: From so many tokens on, a run of the line may vary; in shorter lines one token.
 LEAST_VARIABLE = 15
 
 _LAST = (1 << 63) - 1
@@ -24,21 +26,31 @@ _WORD_BITS = 63
 
 
 def template_keys(tokens: Column) -> Column:
-    """Keys of the templates that a line (an array of tokens) may follow."""
+    """Templates that a line (an array of tokens) may follow: struct(template, agreed), with the number of tokens that agree.
+
+    In lines under ``SURE_TOKENS`` tokens, numbers vary and so don't count as agreed.
+    """
     n = F.size(tokens)
     third = F.ceil((n - DEPTH) / 3).cast("int")
     lead = F.slice(tokens, 1, DEPTH)
     runs = [F.slice(tokens, F.lit(DEPTH + 1) + third * i, third) for i in range(3)]
     varied = F.array(*[F.xxhash64(n, lead, F.lit(i), *[r for j, r in enumerate(runs) if j != i]) for i in range(3)])
-    return F.when(n >= LEAST_VARIABLE, varied).otherwise(F.array(F.xxhash64(n, tokens)))
+    named = F.when(n >= SURE_TOKENS, n).otherwise(F.size(F.filter(tokens, lambda t: t != "0")))
+    key = lambda template, agreed: F.struct(template.alias("template"), F.least(agreed, F.lit(SURE_TOKENS)).alias("agreed"))
+    # The line's hash without one token's is the hash of all others.
+    hashes = F.transform(tokens, lambda t, i: F.xxhash64(i, t))
+    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+    one_left_out = F.transform(hashes, lambda h, i: key(F.xxhash64(n, i, whole.bitwiseXOR(h)), named - F.when((n < SURE_TOKENS) & (F.get(tokens, i) == "0"), 0).otherwise(1)))
+    short = F.concat(F.array(key(F.xxhash64(n, tokens), named)), one_left_out)
+    return F.when(n >= LEAST_VARIABLE, F.transform(varied, lambda k: key(k, n))).otherwise(F.filter(short, lambda k: k["agreed"] > 0))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(row_key, place, line, keys) for every line long enough to be judged."""
+    """(row_key, place, line, template, agreed) for every line that is not blank and every template it may follow."""
     fields = F.regexp_replace("text", "[0-9]+", "0")
     lines = docs.select("row_key", "place", F.posexplode(F.split(fields, "\n")).alias("line", "content"))
-    parsed = lines.select("row_key", "place", "line", F.split(F.trim("content"), r"[ \t\r]+").alias("tokens"))
-    return parsed.filter(F.size("tokens") >= LEAST_TOKENS).select("row_key", "place", "line", F.explode(template_keys(F.col("tokens"))).alias("template"))
+    parsed = lines.select("row_key", "place", "line", F.array_remove(F.split("content", r"[ \t\r]+"), "").alias("tokens"))
+    return parsed.filter(F.size("tokens") > 0).select("row_key", "place", "line", F.inline(template_keys(F.col("tokens"))))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -52,7 +64,11 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce("doc_id", F.lit(_LAST)).alias("place"), "text")
     lines = _lines(keyed)
-    first = lines.groupBy("template").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last").select("template", "first")
+    # Documents are dealt over 64 bits; the bits that are set are a lower bound of their number that needs no list of them.
+    seen = F.bit_count(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(place), 64) as int))")))
+    shared = lines.groupBy("template").agg(F.min("place").alias("first"), F.max("place").alias("last"), seen.alias("seen"), F.min("agreed").alias("agreed"))
+    enough = (F.col("agreed") >= SURE_TOKENS) | (F.col("seen") >= F.expr(f"shiftleft(2, {SURE_TOKENS} - agreed)"))
+    first = shared.filter((F.col("first") < F.col("last")) & enough).select("template", "first")
     late = lines.join(first, "template").filter("place > first")
 
     # One bit per dropped line, so that a text of very many lines is still filtered in one pass.

@@ -27,6 +27,16 @@ def test_recurring_lines_stay_in_the_first_document_only(make):
     assert line_dedup.drop_recurring_lines(make([])).count() == 0
 
 
+def test_short_lines_recur_when_many_documents_have_them(make):
+    r = random.Random(7)
+    own = [words(r, 20) for _ in range(70)]
+    rows = [(i, f"{own[i]}\nAll rights reserved.\n\tPosted by {words(r, 1)}{i}x in news\n{i} {i * 7}" + "\nsee you soon" * (i < 5)) for i in range(70)]
+    rows += [(100, "only here twice\n" * 90), (101, "only here twice")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(make(rows)).collect()}
+    assert got[0] == rows[0][1] and got[100] == rows[-2][1] and got[101] == rows[-1][1]
+    assert all(got[i] == f"{own[i]}\n{i} {i * 7}" + "\nsee you soon" * (i < 5) for i in range(1, 70))
+
+
 def edit_distance_inside(passage, text):
     row = [0] * (len(text) + 1)
     for i, p in enumerate(passage, 1):
