@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nextbuy.llm import decontaminate, html_text, language_id, line_dedup, mixing, ngram_join, personal_data, secret_scan
+from nextbuy.llm import clustering, decontaminate, html_text, language_id, line_dedup, mixing, ngram_join, personal_data, secret_scan, sharding
 from nextbuy.llm.spans import in_order, joined
 from nextbuy.workspace import cut
 
@@ -81,3 +81,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages, html_text.fit(pages)).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document: 16 shards of nearly equal bytes, copies of a text side by side."""
+    text = F.col("text")
+    docs = _table(spark, data_dir, "documents").select("doc_id", sharding.text_size(text).alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"), F.xxhash64("text").alias("text_hash"))
+    dealt = sharding.balanced_shards(docs, F.col("size"), F.col("text_hash"), F.col("doc_id"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every complete 64-component embedding after ten rounds, with the inertia of clusters and of all."""
+    vectors = clustering.whole_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), "embedding", size=64, scale=1024)
+    clustered, centroids = clustering.k_means(vectors, _sha256(F.concat(F.lit("3:"), F.col("vec_id").cast("string"))))
+    inertia = clustered.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    of_all = clustered.agg(F.sum("distance").alias("inertia"))
+    digests = spark.createDataFrame([(i, ",".join(map(str, c.tolist()))) for i, c in enumerate(centroids)], "cluster int, components string")
+    # One row for each cluster.
+    clusters = inertia.join(digests, "cluster").crossJoin(of_all)
+    return clustered.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", _sha256(F.col("components")).alias("centroid_sha256"))
