@@ -2,9 +2,9 @@
 
 Both predictors share this core. Their inputs are three tables:
 
-* examples ``(grp, ex, idx, val)``: one feature vector per training example,
+* examples ``(grp, ex, vid, idx, val)``: one feature vector per training example,
   stored sparse (sorted indices of the non-zero cells and their values), so a
-  missing cell equals a zero;
+  missing cell equals a zero; ``vid`` names the vector (see :func:`vector_id`);
 * positives ``(grp, ex, target)``: the examples labelled 1 for a target;
 * targets ``(grp, target)``: every target to plan, also those never bought.
 
@@ -21,36 +21,50 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.operators import trees
-from nextbuy.workspace import cut, ship_code
+from nextbuy.workspace import cut, sent_if_small, ship_code
 
 _TWO53 = float(2**53)
+#: About how many candidates of a bag one task sorts at a time.
+RANKED_ROWS = 10_000
 
 
-def uniform_hash(*cols) -> F.Column:
+def uniform_hash(*cols) -> Column:
     """A uniform number in [0, 1) from a 64-bit hash of the columns."""
     return F.shiftrightunsigned(F.xxhash64(*cols), 11).cast("double") / F.lit(_TWO53)
 
 
+def vector_id(cells: Column) -> Column:
+    """A 128-bit name of a vector's non-zero cells, an array of (index, exact value) structs.
+
+    Equal vectors have equal names, so vectors are grouped and joined by one
+    short column instead of their arrays.
+    """
+    return F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(seed), cells)), 16, "0") for seed in (1, 2)])
+
+
 @dataclass
 class ExampleSet:
     """Distinct vectors of a training set and the positive (target, vector) pairs."""
 
-    vectors: DataFrame  # grp, vid, c, idx, val: one row per distinct vector; vid = its smallest example
+    vectors: DataFrame  # grp, vid, rep, c, idx, val: one row per distinct vector; rep = its smallest example
     members: DataFrame  # grp, ex, vid: the vector of each example
     touched: DataFrame  # grp, target, vid, p, c, pos_rep: vectors with a positive example for the target
     sizes: DataFrame  # grp, n_examples, n_vectors
 
 
 def example_set(examples: DataFrame, positives: DataFrame) -> ExampleSet:
-    """Group equal vectors (exact equality of sparse vectors) and count positives per vector and target."""
+    """Group equal vectors and count positives per vector and target."""
+    examples = cut(examples)
     vectors = cut(
-        examples.groupBy("grp", "idx", "val").agg(F.count(F.lit(1)).alias("c"), F.min("ex").alias("vid"))
+        examples.groupBy("grp", "vid").agg(
+            F.count(F.lit(1)).alias("c"), F.min("ex").alias("rep"), F.first("idx").alias("idx"), F.first("val").alias("val")
+        )
     )
-    members = cut(examples.join(vectors.select("grp", "idx", "val", "vid"), ["grp", "idx", "val"]).select("grp", "ex", "vid"))
+    members = examples.select("grp", "ex", "vid")
     touched = cut(
         positives.join(members, ["grp", "ex"])
         .groupBy("grp", "target", "vid")
@@ -74,7 +88,7 @@ def class_counts(es: ExampleSet, targets: DataFrame) -> DataFrame:
     )
     out = (
         targets.join(per_target, ["grp", "target"], "left")
-        .join(F.broadcast(es.sizes), ["grp"], "left")
+        .join(sent_if_small(es.sizes), ["grp"], "left")
         .fillna(0, ["positives", "distinct_positives", "pure", "n_examples", "n_vectors"])
     )
     return out.select(
@@ -87,54 +101,56 @@ def class_counts(es: ExampleSet, targets: DataFrame) -> DataFrame:
     )
 
 
+def smallest_keys(rows: DataFrame, group: list[str], tie: str) -> DataFrame:
+    """The ``k`` rows of each group with the smallest ``u``, ties by ``tie``; ``k`` and ``thr`` are columns.
+
+    Keys are uniform in [0, thr). They are dealt into bins of about
+    ``RANKED_ROWS`` wanted rows; counting the bins tells which are taken whole, and
+    only the bin that holds the k-th key drops rows. No task sorts a whole group.
+    """
+    binned = cut(rows.withColumn("bin", F.floor(F.col("u") / F.col("thr") * F.ceil(F.col("k") / RANKED_ROWS))))
+    before = Window.partitionBy(*group).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    counts = binned.groupBy(*group, "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.select(*group, "bin", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("taken"))
+    inside = Window.partitionBy(*group, "bin").orderBy("u", tie)
+    ranked = binned.join(counts, [*group, "bin"]).filter(F.col("taken") < F.col("k")).withColumn("place", F.row_number().over(inside))
+    return ranked.filter(F.col("taken") + F.col("place") <= F.col("k")).select(*rows.columns)
+
+
 def draw_negatives(es: ExampleSet, plan: DataFrame, seed: int, margin: float = 8.0) -> DataFrame:
-    """For each planned bag, ``k`` distinct negative vectors drawn without replacement.
+    """For each planned bag, ``k`` distinct negative vectors drawn without replacement: ``grp, target, bag, vid, rep``.
 
     ``plan`` has ``grp, target, bags, k, distinct_negatives`` for the fitted
-    targets (a catalogue-sized table). Each (target, bag, vector) gets a seeded
-    uniform key; a bag takes the ``k`` negatives with the smallest keys, ties by
-    vector id. That is the same as ranking the whole pool, but candidates are
-    pre-filtered on a key threshold set ``margin`` standard deviations above
-    ``k``, so only about ``k`` rows per bag reach the shuffle. A bag left short
-    by the threshold is redrawn from its whole pool, so the result is exact.
+    targets. Each (target, bag, vector) gets a seeded uniform key; a bag takes the
+    ``k`` negatives with the smallest keys, ties by vector id. That is the same as
+    ranking the whole pool, but candidates are pre-filtered on a key threshold set
+    ``margin`` standard deviations above ``k``, so only about ``k`` rows per bag
+    reach the shuffle. A bag left short by the threshold is redrawn from its whole
+    pool, so the result is exact.
     """
-    spark = es.vectors.sparkSession
+    wanted = F.col("k") + F.lit(margin) * F.sqrt("k") + F.lit(16.0)
     plan = plan.select("grp", "target", "bags", "k", "distinct_negatives").withColumn(
-        "thr",
-        F.least(
-            F.lit(1.0),
-            (F.col("k") + F.lit(margin) * F.sqrt("k") + F.lit(16.0)) / F.col("distinct_negatives").cast("double"),
-        ),
+        "thr", F.least(F.lit(1.0), wanted / F.col("distinct_negatives").cast("double"))
     )
+    bags = cut(plan.select("grp", "target", F.explode(F.sequence(F.lit(1), F.col("bags"))).alias("bag"), "k", "thr"))
     pure = es.touched.filter(F.col("p") == F.col("c")).select("grp", "target", "vid")
 
-    def candidates(p: DataFrame) -> DataFrame:
-        base = es.vectors.select("grp", "vid").join(F.broadcast(p), ["grp"])
-        keep = F.filter(
-            F.sequence(F.lit(1), F.col("bags")),
-            lambda b: uniform_hash(F.lit(seed), F.col("target"), b, F.col("vid")) < F.col("thr"),
-        )
-        return (
-            base.select("grp", "target", "vid", "k", F.explode(keep).alias("bag"))
-            .join(pure, ["grp", "target", "vid"], "left_anti")
-            .withColumn("u", uniform_hash(F.lit(seed), F.col("target"), F.col("bag"), F.col("vid")))
-        )
-
-    def top_k(c: DataFrame) -> DataFrame:
-        w = Window.partitionBy("target", "bag").orderBy("u", "vid")
-        return c.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= F.col("k")).select("grp", "target", "bag", "vid")
-
-    first = cut(top_k(candidates(plan)))
-    got = first.groupBy("target", "bag").agg(F.count(F.lit(1)).alias("n"))
-    bags = plan.select("target", F.explode(F.sequence(F.lit(1), F.col("bags"))).alias("bag"), "k")
-    short = bags.join(got, ["target", "bag"], "left").filter(F.coalesce(F.col("n"), F.lit(0)) < F.col("k")).select("target", "bag")
-    short_rows = short.collect()
-    if not short_rows:
+    def top_k(b: DataFrame) -> DataFrame:
+        # One row per target with its bags: keys are tried inside the row, so only candidates are made.
+        drawn = sent_if_small(b.groupBy("grp", "target", "k", "thr").agg(F.collect_list("bag").alias("bag_list")))
+        keyed = F.transform("bag_list", lambda n: F.struct(n.alias("bag"), uniform_hash(F.lit(seed), F.col("target"), n, F.col("vid")).alias("u")))
+        few = F.filter(keyed, lambda x: x["u"] < F.col("thr"))
+        tried = es.vectors.select("grp", "vid", "rep").join(drawn, ["grp"]).select("grp", "target", "vid", "rep", "k", "thr", F.explode(few).alias("x"))
+        candidates = tried.select("grp", "target", "x.bag", "vid", "rep", "k", "thr", "x.u").join(pure, ["grp", "target", "vid"], "left_anti")
+        return smallest_keys(candidates, ["grp", "target", "bag"], "vid").select("grp", "target", "bag", "vid", "rep")
+
+    first = cut(top_k(bags))
+    got = first.groupBy("grp", "target", "bag").agg(F.count(F.lit(1)).alias("n"))
+    short = cut(bags.join(got, ["grp", "target", "bag"], "left").filter(F.coalesce(F.col("n"), F.lit(0)) < F.col("k")).drop("n"))
+    if short.isEmpty():
         return first
-    short_df = spark.createDataFrame([(r["target"], r["bag"]) for r in short_rows], "target string, bag int")
-    redo_plan = plan.join(F.broadcast(short_df.select("target").distinct()), ["target"]).withColumn("thr", F.lit(1.0))
-    redo = top_k(candidates(redo_plan).join(F.broadcast(short_df), ["target", "bag"]))
-    return cut(first.join(F.broadcast(short_df), ["target", "bag"], "left_anti").unionByName(redo))
+    redone = top_k(short.withColumn("thr", F.lit(1.0)))
+    return cut(first.join(short, ["grp", "target", "bag"], "left_anti").unionByName(redone))
 
 
 def negative_representatives(es: ExampleSet, drawn: DataFrame, positives: DataFrame) -> DataFrame:
@@ -154,13 +170,15 @@ def negative_representatives(es: ExampleSet, drawn: DataFrame, positives: DataFr
     )
     return (
         drawn.join(alt, ["grp", "target", "vid"], "left")
-        .select("grp", "target", "bag", "vid", F.coalesce("alt_ex", "vid").alias("ex"))
+        .select("grp", "target", "bag", "vid", F.coalesce("alt_ex", "rep").alias("ex"))
     )
 
 
 # ---------------------------------------------------------------- fitting
 
 MODEL_SCHEMA = "grp string, target string, bag int, n_features int, n_nodes long, model binary"
+#: Rows of bags that a task fits forests on; a larger bag has a task of its own.
+ROWS_PER_TASK = 20_000
 
 
 def _fit_group(seed: int, n_trees: int):
@@ -185,189 +203,29 @@ def _fit_group(seed: int, n_trees: int):
     return fit
 
 
-def compute_partitions(spark, n_groups: int, per_core: int = 4) -> int:
-    """Tasks for a compute-bound grouped step: a few per core, never more than the groups."""
-    return max(1, min(int(n_groups), spark.sparkContext.defaultParallelism * per_core))
+def bounded_bags(members: DataFrame, most_rows: int, seed: int) -> DataFrame:
+    """Keep about ``most_rows`` rows of each bag: those with the smallest seeded keys.
+
+    ``members`` has ``k``, the rows of each of its two classes. Smaller bags stay
+    whole: every key lies below their limit.
+    """
+    key = uniform_hash(F.lit(seed), F.lit("fit"), "target", "bag", "ex")
+    return members.filter(key * F.col("k") * 2 < most_rows)
 
 
-def fit_bag_forests(bag_rows: DataFrame, seed: int, n_trees: int = trees.TREES, n_bags: int | None = None) -> DataFrame:
+def fit_bag_forests(bag_rows: DataFrame, seed: int, n_trees: int = trees.TREES) -> DataFrame:
     """One forest per (target, bag) on rows ``grp, target, bag, ex, label, idx, val, n_features``.
 
     ``ex`` identifies the example; rows are ordered by it before the bootstrap,
     so a forest does not depend on the order in which the shuffle delivers rows.
 
     Spark shuffles the bag rows by (target, bag) and each group's forest is
-    fitted in its task. The rows are few bytes but much compute, so they are
-    hash-partitioned into a fixed number of tasks (a few per core) that
-    adaptive execution does not merge. A bag must fit in a task's memory;
-    larger bags belong to :func:`fit_large_bags`.
+    fitted in its task. The rows are few bytes but much compute, so the number of
+    tasks follows the rows, a few per core at least, and adaptive execution does not
+    merge them. A bag must fit in a task's memory (see :func:`bounded_bags`).
     """
     spark = bag_rows.sparkSession
     ship_code(spark)
-    if n_bags is None:
-        n_bags = bag_rows.select("target", "bag").distinct().count()
-    spread = bag_rows.repartition(compute_partitions(spark, n_bags), "target", "bag")
+    tasks = max(4 * spark.sparkContext.defaultParallelism, bag_rows.count() // ROWS_PER_TASK)
+    spread = bag_rows.repartition(tasks, "target", "bag")
     return spread.groupBy("target", "bag").applyInPandas(_fit_group(seed, n_trees), MODEL_SCHEMA)
-
-
-def fit_large_bags(bag_rows: DataFrame, bag_keys: list[tuple[str, int]], seed: int, model_dir: str, n_trees: int = trees.TREES) -> DataFrame:
-    """MLlib forests for bags too large for one task; returns ``target, bag, path``.
-
-    Each listed bag is fitted as a distributed MLlib job (20 trees, Gini,
-    ``sqrt`` features per split, depth up to 30) and saved under ``model_dir``.
-    """
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.functions import array_to_vector
-
-    spark = bag_rows.sparkSession
-    out = []
-    for target, bag in bag_keys:
-        rows = bag_rows.filter((F.col("target") == F.lit(target)) & (F.col("bag") == F.lit(bag)))
-        rows = rows.select(F.col("label").cast("double").alias("label"), array_to_vector(dense_array("idx", "val", "n_features")).alias("features"))
-        rf = RandomForestClassifier(
-            numTrees=n_trees,
-            maxDepth=30,
-            featureSubsetStrategy="sqrt",
-            impurity="gini",
-            bootstrap=True,
-            seed=int(trees.forest_seed(seed, target, bag).integers(1 << 62)),
-        )
-        path = f"{model_dir}/{abs(hash((target, bag))) % (1 << 40)}-{bag}"
-        rf.fit(rows).write().save(path)
-        out.append((target, bag, path))
-    return spark.createDataFrame(out, "target string, bag int, path string")
-
-
-def dense_array(idx: str, val: str, n: str) -> F.Column:
-    """Dense ``array<double>`` of length ``n`` from sparse index and value arrays."""
-    m = F.map_from_arrays(F.col(idx), F.col(val))
-    return F.transform(F.sequence(F.lit(0), F.col(n) - 1), lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0.0)))
-
-
-# ---------------------------------------------------------------- scoring
-
-VOTE_SCHEMA = "target string, key string, votes int"
-
-
-def _score_group(users: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
-    if users.empty or models.empty:
-        return pd.DataFrame(
-            {"target": pd.Series([], dtype=object), "key": pd.Series([], dtype=object), "votes": pd.Series([], dtype="int32")}
-        )
-    keys = users["key"].to_numpy()
-    out_t, out_k, out_v = [], [], []
-    dense = {}
-    for target, grp_models in models.groupby("target", sort=False):
-        votes = np.zeros(len(users), dtype=np.int64)
-        for blob in grp_models["model"]:
-            forest = trees.load_forest(bytes(blob))
-            p = forest.n_features
-            if p not in dense:
-                dense[p] = trees.dense_matrix(users["idx"].tolist(), users["val"].tolist(), p)
-            votes += trees.predict_forest(forest, dense[p])
-        out_t.append(np.full(len(users), target, dtype=object))
-        out_k.append(keys)
-        out_v.append(votes)
-    return pd.DataFrame({"target": np.concatenate(out_t), "key": np.concatenate(out_k), "votes": np.concatenate(out_v).astype(np.int32)})
-
-
-def score_forests(
-    users: DataFrame,
-    models: DataFrame,
-    users_per_task: int = 20000,
-    nodes_per_task: int = 2_000_000,
-    min_users_per_task: int = 256,
-) -> DataFrame:
-    """Votes of every forest of a group's targets for every user of that group.
-
-    ``users`` has ``grp, key, idx, val``; ``models`` has ``grp, target, bag,
-    n_nodes, model``. Users are hashed into buckets of about
-    ``users_per_task`` per group, and each group's forests are packed into
-    chunks of about ``nodes_per_task`` tree nodes. Each (group, chunk, bucket)
-    is one cogrouped task that sums its forests' 0/1 classes per user; a final
-    aggregation adds the chunks. Returns ``target, key, votes``.
-    """
-    ship_code(users.sparkSession)
-    meta = models.select("grp", "target", "bag", "n_nodes")
-    w = Window.partitionBy("grp").orderBy("target", "bag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    chunks = meta.withColumn(
-        "chunk", ((F.sum("n_nodes").over(w) - F.col("n_nodes")) / F.lit(nodes_per_task)).cast("int")
-    ).select("grp", "target", "bag", "chunk")
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    n = F.count(F.lit(1))
-    # At least one bucket per core while buckets keep min_users_per_task users; more as groups grow.
-    n_buckets = users.groupBy("grp").agg(
-        F.greatest(
-            F.lit(1),
-            F.ceil(n / F.lit(users_per_task)),
-            F.least(F.lit(cores), F.ceil(n / F.lit(min_users_per_task))),
-        )
-        .cast("int")
-        .alias("nb")
-    )
-    bucketed = users.join(F.broadcast(n_buckets), ["grp"]).withColumn(
-        "bucket", F.pmod(F.xxhash64("key"), F.col("nb")).cast("int")
-    )
-    group_chunks = chunks.select("grp", "chunk").distinct()
-    left = bucketed.join(F.broadcast(group_chunks), ["grp"]).select("grp", "chunk", "bucket", "key", "idx", "val")
-    right = (
-        models.join(chunks, ["grp", "target", "bag"])
-        .join(F.broadcast(n_buckets), ["grp"])
-        .select(
-            F.col("grp").alias("m_grp"),
-            F.col("chunk").alias("m_chunk"),
-            F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("m_bucket"),
-            "target",
-            "bag",
-            "model",
-        )
-    )
-    n_tasks = group_chunks.join(F.broadcast(n_buckets), ["grp"]).agg(F.sum("nb")).first()[0] or 1
-    parts = compute_partitions(users.sparkSession, n_tasks)
-    left = left.repartition(parts, "grp", "chunk", "bucket")
-    right = right.repartition(parts, "m_grp", "m_chunk", "m_bucket")
-    votes = (
-        left.groupBy("grp", "chunk", "bucket")
-        .cogroup(right.groupBy("m_grp", "m_chunk", "m_bucket"))
-        .applyInPandas(lambda u, m: _score_group(u, m), VOTE_SCHEMA)
-    )
-    return votes.groupBy("target", "key").agg(F.sum("votes").cast("int").alias("votes"))
-
-
-def score_large_bags(users: DataFrame, large: DataFrame) -> DataFrame:
-    """Votes of MLlib forests (``grp, target, bag, path``) for the users of their group."""
-    from pyspark.ml.classification import RandomForestClassificationModel
-    from pyspark.ml.functions import array_to_vector
-
-    parts = []
-    for r in large.collect():
-        model = RandomForestClassificationModel.load(r["path"])
-        u = users.filter(F.col("grp") == F.lit(r["grp"])).select(
-            "key", array_to_vector(dense_array("idx", "val", "n_features")).alias("features")
-        )
-        parts.append(
-            model.transform(u).select(F.lit(r["target"]).alias("target"), "key", F.col("prediction").cast("int").alias("votes"))
-        )
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-
-__all__ = [
-    "ExampleSet",
-    "class_counts",
-    "dense_array",
-    "draw_negatives",
-    "example_set",
-    "fit_bag_forests",
-    "fit_large_bags",
-    "negative_representatives",
-    "score_forests",
-    "score_large_bags",
-    "uniform_hash",
-]
-

@@ -124,10 +124,7 @@ def feature_match(training: DataFrame, scoring: DataFrame) -> DataFrame:
     )
 
 
-def sparse_vector(names: list[str]) -> tuple[F.Column, F.Column]:
-    """Sorted indices and values of the non-zero feature columns."""
-    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.col(n).cast("double").alias("v")) for i, n in enumerate(names)])
-    nz = F.filter(entries, lambda e: e["v"] != 0)
-    return F.transform(nz, lambda e: e["i"]), F.transform(nz, lambda e: e["v"])
-
-
+def sparse_vector(names: list[str]) -> F.Column:
+    """The non-zero feature columns as an array of (i, v): position and exact count."""
+    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.col(n).alias("v")) for i, n in enumerate(names)])
+    return F.filter(entries, lambda e: e["v"] != 0)

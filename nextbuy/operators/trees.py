@@ -7,7 +7,9 @@ this helper fits each group's forest in its task.
 The forest follows the usual random-forest recipe: bootstrap samples, Gini
 splits over ``floor(sqrt(p))`` randomly chosen features per node, trees grown
 until their leaves are pure or cannot be split, and a majority vote of the
-trees (an even split votes 0). A leaf with an even class split takes a class
+trees (an even split votes 0). Only features that vary in the bag count and are
+drawn; a node in which none of its drawn features varies draws again, so sparse
+features do not end trees early. A leaf with an even class split takes a class
 drawn from the forest's seeded generator at fit time, so scoring is
 deterministic.
 """
@@ -74,15 +76,34 @@ def _split_level(X, rows, y, node_of, n_nodes, cnt, pos, rng, mtry):
     """Best Gini split of every node of one level: (feature, threshold, impurity) per node.
 
     ``node_of`` gives each sample's local node (0..n_nodes-1); every node holds
-    both classes. Each node draws ``mtry`` features. All drawn columns are
-    sorted at once by node and value, and the split impurity is evaluated
-    at every position of every column where the value changes, all together.
+    both classes. Each node goes through the features in an order of its own,
+    ``mtry`` at a time, until one of them can split it.
     """
     p = X.shape[1]
-    k = min(mtry, p)
+    turn = np.argsort(rng.random((n_nodes, p)), axis=1)
+    feat, thr, best = np.full(n_nodes, -1), np.zeros(n_nodes), np.full(n_nodes, np.inf)
+    left = np.arange(n_nodes)
+    for at in range(0, p, mtry):
+        local = np.full(n_nodes, -1)
+        local[left] = np.arange(len(left))
+        own = local[node_of] >= 0
+        drawn = turn[left, at : at + mtry]
+        feat[left], thr[left], best[left] = _best_of(X, rows[own], y[own], local[node_of[own]], len(left), cnt[left], pos[left], drawn)
+        left = left[feat[left] < 0]
+        if len(left) == 0:
+            break
+    return feat, thr, best
+
+
+def _best_of(X, rows, y, node_of, n_nodes, cnt, pos, F):
+    """Best split of every node among its drawn features ``F``; feature -1 where none of them varies.
+
+    All drawn columns are sorted at once by node and value, and the split
+    impurity is evaluated at every position of every column where the value
+    changes, all together.
+    """
+    k = F.shape[1]
     m = len(rows)
-    draws = rng.random((n_nodes, p))
-    F = np.argpartition(draws, k - 1, axis=1)[:, :k] if k < p else np.argsort(draws, axis=1)
     V = X[rows[:, None], F[node_of]]
     # Columns are sorted as contiguous rows of the transpose: the same stable
     # permutations as sorting down the columns, with sequential memory access.
@@ -132,7 +153,10 @@ def fit_forest(X: np.ndarray, y: np.ndarray, rng: np.random.Generator, n_trees:
     open node of every tree in a handful of vectorized steps.
     """
     n, p = X.shape
-    mtry = max(1, int(np.floor(np.sqrt(p))))
+    varying = np.flatnonzero(X.max(0) > X.min(0)) if n else np.zeros(0, np.int64)
+    X = X[:, varying]
+    mtry = max(1, int(np.floor(np.sqrt(len(varying)))))
+    gains = np.zeros(p)
     nodes = _Nodes(n_trees)
     rows = rng.integers(0, n, size=(n_trees, n)).ravel()
     ys = y.astype(np.int64)[rows]
@@ -168,7 +192,8 @@ def fit_forest(X: np.ndarray, y: np.ndarray, rng: np.random.Generator, n_trees:
             break
         parents = ids[open_nodes[split]]
         children = nodes.add(2 * len(split))
-        nodes.feat[parents] = f[split]
+        nodes.feat[parents] = varying[f[split]]
+        np.add.at(gains, varying[f[split]], 2 * (q * (c - q) / c - imp)[split] / n)
         nodes.thr[parents] = t[split]
         nodes.left[parents] = children[0::2]
         nodes.right[parents] = children[1::2]
@@ -187,6 +212,7 @@ def fit_forest(X: np.ndarray, y: np.ndarray, rng: np.random.Generator, n_trees:
         n_trees=np.asarray([n_trees]),
         n_features=np.asarray([p]),
         depth=np.asarray([depth]),
+        gains=gains,
         feat=nodes.feat[:k],
         thr=nodes.thr[:k],
         left=nodes.left[:k],
@@ -225,6 +251,12 @@ def load_forest(blob: bytes) -> Forest:
     return Forest(blob)
 
 
+def split_gains(blob: bytes) -> np.ndarray:
+    """Decrease in Gini impurity by splits on each feature, weighted by the share of examples split, over all trees."""
+    with np.load(io.BytesIO(blob)) as z:
+        return z["gains"]
+
+
 def node_count(blob: bytes) -> int:
     with np.load(io.BytesIO(blob)) as z:
         return int(len(z["feat"]))

@@ -11,6 +11,7 @@ with it.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 from dataclasses import dataclass, field
 
@@ -21,9 +22,9 @@ from nextbuy.operators import activity as act
 from nextbuy.operators import bagging
 from nextbuy.operators.refine import refine_orders, refine_views
 from nextbuy.operators.submission import category_lines, write_submission
-from nextbuy.plans.modeling import ForestSettings, fit_models, vote
+from nextbuy.plans.modeling import ForestSettings, confusion_matrix, fit_models, vote
 from nextbuy.sources import tables
-from nextbuy.workspace import cut, new_run_id, output_root
+from nextbuy.workspace import cut, latest_run, new_run_id, output_root, sent_if_small
 
 
 @dataclass
@@ -67,6 +68,12 @@ class CategoryPredictor:
         views = refine_views(tables.page_views_raw(spark, data_dir))
         return cls(orders, views, settings)
 
+    def with_targets(self, index: DataFrame) -> "CategoryPredictor":
+        """A predictor on the same activity whose features take the places in ``index`` (as :meth:`target_index`)."""
+        other = copy.copy(self)
+        other._cache = {k: v for k, v in self._cache.items() if k in ("catalog", "training", "scoring")} | {"index": index}
+        return other
+
     def _memo(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()
@@ -93,29 +100,21 @@ class CategoryPredictor:
         )
 
     def _vectors(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Sparse vectors per ``keys``: spend at ``2 * pos`` and views at ``2 * pos + 1`` of each target."""
-        idx = F.broadcast(self.target_index())
+        """Sparse vectors per ``keys``: spend at ``2 * pos`` and views at ``2 * pos + 1`` of each target.
+
+        They are named by their exact amounts and only then turned into doubles for the forests.
+        """
+        exact = lambda c: F.col(c).cast("decimal(28,2)").alias("v")
         entries = F.filter(
-            F.array(
-                F.struct((F.col("pos") * 2).alias("i"), F.col("spend").cast("double").alias("v")),
-                F.struct((F.col("pos") * 2 + 1).alias("i"), F.col("views").cast("double").alias("v")),
-            ),
-            lambda e: e["v"] != 0,
+            F.array(F.struct((F.col("pos") * 2).alias("i"), exact("spend")), F.struct((F.col("pos") * 2 + 1).alias("i"), exact("views"))),
+            lambda e: e["i"].isNotNull() & (e["v"] != 0),
         )
         agg = (
-            rows.join(idx, ["storeid", "target_id"])
+            rows.join(sent_if_small(self.target_index()), ["storeid", "target_id"], "left")
             .groupBy(*keys)
-            .agg(
-                F.array_sort(F.flatten(F.collect_list(entries))).alias("e"),
-                (F.first("n_targets") * 2).alias("n_features"),
-            )
-        )
-        return agg.select(
-            *keys,
-            F.transform("e", lambda x: x["i"]).alias("idx"),
-            F.transform("e", lambda x: x["v"]).alias("val"),
-            F.col("n_features").cast("int").alias("n_features"),
+            .agg(F.array_sort(F.flatten(F.collect_list(entries))).alias("e"))
         )
+        return agg.select(*keys, bagging.vector_id(F.col("e")).alias("vid"), F.col("e.i").alias("idx"), F.col("e.v").cast("array<double>").alias("val"))
 
     # ------------------------------------------------------------ plan
     def positives(self) -> DataFrame:
@@ -126,7 +125,7 @@ class CategoryPredictor:
     def example_set(self) -> bagging.ExampleSet:
         def build():
             v = self._vectors(self.training_rows(), ["storeid", "period", "userid"])
-            ex = v.select(F.col("storeid").alias("grp"), example_key().alias("ex"), "idx", "val")
+            ex = v.select(F.col("storeid").alias("grp"), example_key().alias("ex"), "vid", "idx", "val")
             return bagging.example_set(ex, self.positives())
 
         return self._memo("examples", build)
@@ -178,7 +177,7 @@ class CategoryPredictor:
             fitted = self._fitted()
             drawn = bagging.draw_negatives(es, fitted, self.settings.forest.seed)
             neg = bagging.negative_representatives(es, drawn, self.positives()).withColumn("label", F.lit(0))
-            pos = es.touched.join(F.broadcast(fitted.select("grp", "target", "bags")), ["grp", "target"]).select(
+            pos = es.touched.join(sent_if_small(fitted.select("grp", "target", "bags")), ["grp", "target"]).select(
                 "grp",
                 "target",
                 F.explode(F.sequence(F.lit(1), F.col("bags"))).alias("bag"),
@@ -196,35 +195,24 @@ class CategoryPredictor:
 
     def models(self) -> DataFrame:
         def build():
-            es = self.example_set()
-            n = self.target_index().select(F.col("storeid").alias("grp"), (F.col("n_targets") * 2).alias("n_features")).distinct()
-            rows = (
-                self._members()
-                .join(es.vectors.select("grp", "vid", "idx", "val"), ["grp", "vid"])
-                .join(F.broadcast(n), ["grp"])
-                .select("grp", "target", "bag", "ex", "label", "idx", "val", "n_features")
-            )
-            return fit_models(rows, self.settings.forest)
+            sizes = sent_if_small(self._fitted().select("grp", "target", "k"))
+            n = self.target_index().select(F.col("storeid").alias("grp"), (F.col("n_targets") * 2).cast("int").alias("n_features")).distinct()
+            return fit_models(self._members().join(sizes, ["grp", "target"]), self.example_set(), sent_if_small(n), self.settings.forest)
 
         return self._memo("models", build)
 
     # ------------------------------------------------------------ scoring
     def scoring_vectors(self) -> DataFrame:
         v = self._vectors(self.scoring_rows(), ["storeid", "userid"])
-        return v.select(F.col("storeid").alias("grp"), F.col("userid").alias("key"), "idx", "val", "n_features")
+        return v.select(F.col("storeid").alias("grp"), F.col("userid").alias("key"), "vid", "idx", "val")
 
     def forest_votes(self) -> DataFrame:
         """Per fitted target and scoring user of its store: planned bags and bags voting 1."""
+        return self._memo("votes", lambda: cut(self.votes_with(self.models(), self._fitted())))
 
-        def build():
-            return cut(self.votes_with(self.models()))
-
-        return self._memo("votes", build)
-
-    def votes_with(self, models: DataFrame) -> DataFrame:
-        votes = vote(self.scoring_vectors(), models, self.settings.forest)
-        plan = self.bag_plan().filter(F.col("status") == "fitted").select(F.col("target_id").alias("target"), "bags")
-        return votes.join(F.broadcast(plan), ["target"]).select(
+    def votes_with(self, models: DataFrame, plan: DataFrame) -> DataFrame:
+        votes = vote(self.scoring_vectors(), models)
+        return votes.join(sent_if_small(plan.select("target", "bags")), ["target"]).select(
             F.col("target").alias("target_id"), F.col("key").alias("userid"), "bags", "votes"
         )
 
@@ -238,41 +226,9 @@ class CategoryPredictor:
         Equal vectors get equal votes, so each distinct vector is scored once and
         weighted by its example count ``c`` and its positive count ``p`` for the target.
         """
-        es = self.example_set()
-        n = self.target_index().select(F.col("storeid").alias("grp"), (F.col("n_targets") * 2).alias("n_features")).distinct()
-        vectors = es.vectors.join(F.broadcast(n), ["grp"]).select("grp", F.col("vid").alias("key"), "idx", "val", "n_features")
-        votes = vote(vectors, self.models(), self.settings.forest)
-        plan = self._fitted().select("grp", "target", "bags")
-        weights = es.vectors.select("grp", F.col("vid").alias("key"), "c")
-        positives = es.touched.select("grp", "target", F.col("vid").alias("key"), "p")
-        scored = (
-            votes.join(F.broadcast(plan), ["target"])
-            .join(weights, ["grp", "key"])
-            .join(positives, ["grp", "target", "key"], "left")
-            .select(
-                "grp",
-                "target",
-                F.when(F.col("votes") == F.col("bags"), "1").otherwise("0").alias("fit"),
-                F.coalesce(F.col("p"), F.lit(0)).alias("p"),
-                "c",
-            )
-        )
-        cells = scored.select(
-            "grp",
-            "target",
-            "fit",
-            F.explode(
-                F.array(
-                    F.struct(F.lit("1").alias("real"), F.col("p").alias("n")),
-                    F.struct(F.lit("0").alias("real"), (F.col("c") - F.col("p")).alias("n")),
-                )
-            ).alias("cell"),
-        )
-        return (
-            cells.filter(F.col("cell.n") > 0)
-            .groupBy(F.col("grp").alias("storeid"), F.col("target").alias("target_id"), F.col("cell.real").alias("real"), "fit")
-            .agg(F.sum("cell.n").cast("bigint").alias("n"))
-        )
+        plan = self.bag_plan().filter(F.col("status") == "fitted").withColumnsRenamed({"storeid": "grp", "target_id": "target"})
+        cells = confusion_matrix(self.example_set(), self.models(), plan.select("grp", "target", "bags", "positives", "negatives"))
+        return cells.withColumnsRenamed({"grp": "storeid", "target": "target_id"})
 
     def support(self) -> DataFrame:
         o, v = self.orders, self.views
@@ -283,9 +239,18 @@ class CategoryPredictor:
         return act.interaction_support(o, v, self.settings.support_threshold)
 
     def predictions(self) -> DataFrame:
-        """Kept ``userid, target_id`` predictions: unanimous bags and a supported pair."""
-        unanimous = self.forest_votes().filter(F.col("votes") == F.col("bags")).select("userid", "target_id")
-        return act.keep_supported(unanimous, self.support())
+        """Kept ``userid, target_id`` predictions: unanimous bags and a supported pair.
+
+        Support is looked up first, so forests only see the pairs that can be kept.
+        """
+        return self._memo("predictions", self._predictions)
+
+    def _predictions(self) -> DataFrame:
+        supported = self.support().groupBy(F.col("userid").alias("key")).agg(F.collect_set("target_id").alias("wanted"))
+        votes = vote(self.scoring_vectors().join(supported, ["key"]), self.models(), unanimous=True)
+        plan = sent_if_small(self._fitted().select("grp", "target", "bags"))
+        agreed = votes.join(plan, ["grp", "target"]).filter(F.col("votes") == F.col("bags"))
+        return cut(agreed.select(F.col("key").alias("userid"), F.col("target").alias("target_id")))
 
     def lines(self) -> DataFrame:
         return category_lines(self.predictions())
@@ -364,25 +329,37 @@ def _model_table_path(spark: SparkSession, data_dir: str) -> str:
     return f"{output_root(spark)}/category_models/input={tag}"
 
 
+def save_forests(predictor: CategoryPredictor, root: str) -> str:
+    """Write the forests with the targets and feature places they were fitted on, as a new run; returns its id."""
+    run = new_run_id()
+    targets = predictor.target_index().join(predictor.bag_plan().select("storeid", "target_id", "bags", "status"), ["storeid", "target_id"])
+    targets.write.parquet(f"{root}/targets/run={run}")
+    forests = predictor.models().withColumnsRenamed({"grp": "storeid", "target": "target_id"})
+    forests.write.parquet(f"{root}/forests/run={run}")
+    return run
+
+
+def score_with_saved(predictor: CategoryPredictor, root: str, run: str) -> DataFrame:
+    """``target_id, userid, bags, votes, predicted`` of the saved forests for the predictor's scoring rows.
+
+    Features take the places that the forests know. A target that has joined the
+    catalogue since then has no place and is passed over.
+    """
+    spark = predictor.activity.sparkSession
+    saved = spark.read.parquet(f"{root}/targets/run={run}")
+    forests = spark.read.parquet(f"{root}/forests/run={run}").withColumnsRenamed({"storeid": "grp", "target_id": "target"})
+    plan = saved.filter("status = 'fitted'").select(F.col("target_id").alias("target"), "bags")
+    votes = predictor.with_targets(saved.drop("bags", "status")).votes_with(forests, plan)
+    return votes.withColumn("predicted", (F.col("votes") == F.col("bags")).cast("int"))
+
+
 def category_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every category bag's forest and save the model table (a new run each time); returns it."""
-    p = _predictor(spark, data_dir)
-    path = f"{_model_table_path(spark, data_dir)}/run={new_run_id()}"
-    p.models().select(F.col("grp").alias("storeid"), F.col("target").alias("target_id"), "bag", "n_features", "n_nodes", "model", "path").write.parquet(path)
-    return spark.read.parquet(path)
+    root = _model_table_path(spark, data_dir)
+    return spark.read.parquet(f"{root}/forests/run={save_forests(_predictor(spark, data_dir), root)}")
 
 
 def score_saved_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score October rows with the latest saved category forests of this input (saving them first if none)."""
-    from nextbuy.workspace import read_latest
-
-    root = _model_table_path(spark, data_dir)
-    try:
-        saved = read_latest(spark, root, "")
-    except Exception:
-        category_model_table(spark, data_dir)
-        saved = read_latest(spark, root, "")
-    models = saved.select(F.col("storeid").alias("grp"), F.col("target_id").alias("target"), "bag", "n_features", "n_nodes", "model", "path")
-    p = _predictor(spark, data_dir)
-    votes = p.votes_with(models)
-    return votes.withColumn("predicted", (F.col("votes") == F.col("bags")).cast("int"))
+    root, p = _model_table_path(spark, data_dir), _predictor(spark, data_dir)
+    return score_with_saved(p, root, latest_run(spark, root, "forests") or save_forests(p, root))

@@ -125,7 +125,7 @@ CATEGORY_BAG_PLAN_SQL = f"""WITH {TRAINING_CTE}, {CATALOG_CTE},
 ts AS (SELECT DISTINCT storeid, target_id FROM cat WHERE storeid <> '11'),
 vec AS (SELECT storeid, period, userid,
                coalesce(string_agg(CASE WHEN spend <> 0 OR views <> 0
-                                        THEN target_id || '=' || CAST(CAST(spend AS DOUBLE) AS VARCHAR) || '/' || CAST(views AS VARCHAR) END,
+                                        THEN target_id || '=' || CAST(spend AS VARCHAR) || '/' || CAST(views AS VARCHAR) END,
                                    ';' ORDER BY target_id), '') AS fv
         FROM tr GROUP BY storeid, period, userid),
 lab AS (SELECT storeid, period, userid, target_id FROM tr WHERE label = 1),

@@ -8,93 +8,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.operators import bagging, trees
-from nextbuy.workspace import checkpoint_dir, cut, new_run_id
+from nextbuy.operators.voting import votes_for_vectors
+from nextbuy.workspace import cut
 
 
 @dataclass
 class ForestSettings:
-    """How forests are fitted and scored.
+    """How forests are fitted.
 
-    ``max_rows_per_bag``: bags with more rows are fitted by MLlib as
-    distributed jobs instead of inside one task. ``users_per_task`` and
-    ``nodes_per_task`` bound the users and the tree nodes one scoring task holds.
+    ``max_rows_per_bag``: a forest learns from about this many rows of its bag at
+    most, half of each class; larger bags are sampled by a seeded key.
     """
 
     seed: int = 42
     n_trees: int = trees.TREES
-    max_rows_per_bag: int = 200_000
-    users_per_task: int = 20_000
-    nodes_per_task: int = 250_000
+    max_rows_per_bag: int = 50_000
 
 
-def fit_models(bag_rows: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Model table ``grp, target, bag, n_features, n_nodes, model, path`` for the bags in ``bag_rows``.
+def fit_models(members: DataFrame, es: bagging.ExampleSet, n_features: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Model table ``grp, target, bag, n_features, n_nodes, model``: a forest for every bag.
 
-    ``bag_rows`` has ``grp, target, bag, ex, label, idx, val, n_features``.
-    Small bags get a serialized NumPy forest in ``model``; large ones an MLlib
-    model saved under ``path``.
+    ``members`` has ``grp, target, bag, vid, ex, label, k``; ``n_features`` has ``grp, n_features``.
     """
-    spark = bag_rows.sparkSession
-    rows = cut(bag_rows)
-    sizes = cut(rows.groupBy("grp", "target", "bag").agg(F.count(F.lit(1)).alias("n")))
-    n_bags = sizes.count()
-    large = [(r["target"], r["bag"]) for r in sizes.filter(F.col("n") > settings.max_rows_per_bag).collect()]
-    small_rows = rows
-    if large:
-        keys = spark.createDataFrame(large, "target string, bag int")
-        small_rows = rows.join(F.broadcast(keys), ["target", "bag"], "left_anti")
-    small = bagging.fit_bag_forests(small_rows, settings.seed, settings.n_trees, n_bags - len(large)).withColumn(
-        "path", F.lit(None).cast("string")
-    )
-    if not large:
-        return cut(small)
-    base = checkpoint_dir(spark)
-    model_dir = f"{base}/nextbuy-models/{new_run_id()}"
-    paths = bagging.fit_large_bags(rows, large, settings.seed, model_dir, settings.n_trees)
-    meta = (
-        rows.join(F.broadcast(paths.select("target", "bag")), ["target", "bag"])
-        .groupBy("grp", "target", "bag")
-        .agg(F.first("n_features").alias("n_features"))
-    )
-    big = meta.join(paths, ["target", "bag"]).select(
-        "grp",
-        "target",
-        "bag",
-        F.col("n_features").cast("int"),
-        F.lit(0).cast("long").alias("n_nodes"),
-        F.lit(None).cast("binary").alias("model"),
-        "path",
-    )
-    return cut(small.unionByName(big))
+    kept = bagging.bounded_bags(members, settings.max_rows_per_bag, settings.seed).drop("k")
+    rows = kept.join(es.vectors.select("grp", "vid", "idx", "val"), ["grp", "vid"]).join(n_features, ["grp"])
+    return cut(bagging.fit_bag_forests(cut(rows), settings.seed, settings.n_trees))
 
 
-def vote(users: DataFrame, models: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Votes ``target, key, votes`` of all forests of each group for the group's users.
+def vote(users: DataFrame, models: DataFrame, unanimous: bool = False) -> DataFrame:
+    """Votes ``grp, target, key, votes`` of all forests of each group for the group's users.
 
-    ``users`` has ``grp, key, idx, val, n_features``. Users of a group with
-    equal vectors get equal votes, so each distinct vector is scored once and
-    its votes are handed to every user that carries it; the scoring work
-    follows the number of distinct vectors, which grows much slower than the
-    number of users.
+    ``users`` has ``grp, key, vid, idx, val`` and may have ``wanted``, the targets to
+    score for the user. Users with equal vectors get equal votes, so each distinct
+    vector is scored once and its votes are handed to every user that carries it.
+    With ``unanimous``, only pairs for which every forest votes are returned, and
+    only those meet the users.
     """
-    vectors = cut(
-        users.groupBy("grp", "idx", "val").agg(F.min("key").alias("vkey"), F.first("n_features").alias("n_features"))
-    )
-    owners = users.join(vectors.select("grp", "idx", "val", "vkey"), ["grp", "idx", "val"]).select("grp", "key", "vkey")
-    distinct = vectors.select("grp", F.col("vkey").alias("key"), "idx", "val", "n_features")
-    small = models.filter(F.col("model").isNotNull())
-    votes = bagging.score_forests(
-        distinct.select("grp", "key", "idx", "val"), small, settings.users_per_task, settings.nodes_per_task
+    vectors = users.groupBy("grp", "vid").agg(F.first("idx").alias("idx"), F.first("val").alias("val"))
+    if "wanted" not in users.columns:
+        return votes_for_vectors(vectors, models, unanimous).join(users.select("grp", "vid", "key"), ["grp", "vid"]).select("grp", "target", "key", "votes")
+    pairs = users.select("grp", "vid", "key", F.explode("wanted").alias("target"))
+    asked = pairs.groupBy("grp", "vid").agg(F.collect_set("target").alias("wanted"))
+    votes = votes_for_vectors(vectors.join(asked, ["grp", "vid"]), models, unanimous)
+    return votes.join(pairs, ["grp", "vid", "target"]).select("grp", "target", "key", "votes")
+
+
+def confusion_matrix(es: bagging.ExampleSet, models: DataFrame, plan: DataFrame) -> DataFrame:
+    """``grp, target, real, fit, n``: labels of all examples against unanimous forests, cells above 0.
+
+    ``plan`` has ``grp, target, bags, positives, negatives``. Only vectors that all
+    of a target's bags vote for are looked up, weighted by their examples; the
+    others are the rest of the class.
+    """
+    agreed = votes_for_vectors(es.vectors.select("grp", "vid", "idx", "val"), models, unanimous=True)
+    found = (
+        agreed.join(plan.select("grp", "target", "bags"), ["grp", "target"])
+        .filter(F.col("votes") == F.col("bags"))
+        .join(es.vectors.select("grp", "vid", "c"), ["grp", "vid"])
+        .join(es.touched.select("grp", "target", "vid", "p"), ["grp", "target", "vid"], "left")
+        .groupBy("grp", "target")
+        .agg(F.sum(F.coalesce("p", F.lit(0))).alias("hits"), F.sum(F.col("c") - F.coalesce("p", F.lit(0))).alias("false"))
     )
-    large = models.filter(F.col("model").isNull())
-    if large.limit(1).count():
-        extra = bagging.score_large_bags(distinct, large.select("grp", "target", "bag", "path"))
-        votes = votes.unionByName(extra).groupBy("target", "key").agg(F.sum("votes").cast("int").alias("votes"))
-    # One row per target: the catalogue of modelled targets, not the data.
-    target_group = F.broadcast(models.select("grp", "target").distinct())
-    return (
-        votes.withColumnRenamed("key", "vkey")
-        .join(target_group, ["target"])
-        .join(owners, ["grp", "vkey"])
-        .select("target", "key", "votes")
+    cells = plan.join(found, ["grp", "target"], "left").fillna(0, ["hits", "false"])
+    cell = lambda real, fit, n: F.struct(F.lit(real).alias("real"), F.lit(fit).alias("fit"), n.cast("bigint").alias("n"))
+    of_target = F.array(
+        cell("1", "1", F.col("hits")),
+        cell("0", "1", F.col("false")),
+        cell("1", "0", F.col("positives") - F.col("hits")),
+        cell("0", "0", F.col("negatives") - F.col("false")),
     )
+    return cells.select("grp", "target", F.explode(of_target).alias("cell")).select("grp", "target", "cell.*").filter("n > 0")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nextbuy.operators import refine as ops
 from nextbuy.sources import tables
 from nextbuy.sources.csv import read_csv, write_csv
-from nextbuy.workspace import new_run_id, output_root
+from nextbuy.workspace import new_run_id, output_root, publish
 
 # Refined orders in DuckDB SQL over the raw table, as a cross-check of refine_orders.
 REFINED_ORDERS_SQL = r"""
@@ -109,21 +109,23 @@ def refine_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write refined orders and views as headed UTF-8 CSV folders; one row per output with its row count.
 
-    Each run writes ``orders/run=<id>`` and ``views/run=<id>`` under the output
-    root; readers take the latest run, so a rerun replaces what the prediction
-    jobs see without appending to it. Row counts are read back from the files.
+    ``refined/orders`` and ``refined/views`` under the output root always hold one
+    run: a rerun replaces both once it is complete. Row counts are read back from
+    the files.
     """
     counts = [(name, read_csv(spark, path).count()) for name, path in _write_refined(spark, data_dir).items()]
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
 def _write_refined(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Write both refined logs as new CSV folders; their paths by output name."""
-    run = new_run_id()
-    paths = {name: f"{output_root(spark)}/refined/{name}/run={run}" for name in ("orders", "views")}
-    write_csv(refine_orders(spark, data_dir).select(*ops.ORDER_COLUMNS), paths["orders"])
-    write_csv(refine_views(spark, data_dir).select(*ops.VIEW_COLUMNS), paths["views"])
-    return paths
+    """Write both refined logs and publish them; their paths by output name."""
+    root, run = f"{output_root(spark)}/refined", new_run_id()
+    logs = {"orders": refine_orders(spark, data_dir).select(*ops.ORDER_COLUMNS), "views": refine_views(spark, data_dir).select(*ops.VIEW_COLUMNS)}
+    for name, log in logs.items():
+        write_csv(log, f"{root}/_runs/{run}/{name}")
+    for name in logs:
+        publish(spark, f"{root}/_runs/{run}/{name}", f"{root}/{name}")
+    return {name: f"{root}/{name}" for name in logs}
 
 
 def load_refined_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ a store only when every bag's forest votes for it.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextbuy.functions.columns import label_column
@@ -19,6 +21,8 @@ from nextbuy.operators import bagging
 from nextbuy.operators.refine import decode_store_orders
 from nextbuy.operators.store_features import (
     LABEL_MONTH,
+    LAGS,
+    SOURCES,
     STORES,
     add_months,
     feature_columns,
@@ -31,9 +35,10 @@ from nextbuy.operators.store_features import (
     store_views,
 )
 from nextbuy.operators.submission import store_flags, store_lines, write_submission
-from nextbuy.plans.modeling import ForestSettings, fit_models, vote
+from nextbuy.operators.trees import split_gains
+from nextbuy.plans.modeling import ForestSettings, confusion_matrix, fit_models, vote
 from nextbuy.sources import tables
-from nextbuy.workspace import cut, new_run_id, output_root
+from nextbuy.workspace import cut, new_run_id, output_root, sent_if_small, ship_code
 
 GROUP = "*"
 
@@ -66,6 +71,13 @@ class StorePredictor:
         views = store_views(tables.store_view_log(spark, data_dir))
         return cls(orders, views, settings)
 
+    def with_settings(self, settings: StoreSettings) -> "StorePredictor":
+        """Another predictor on the same activity, with the same tables where only the forests' settings differ."""
+        other = copy.copy(self)
+        shared = ("training", "scoring", "examples", "plan") if replace(settings, forest=self.settings.forest) == self.settings else ()
+        other.settings, other._cache = settings, {k: v for k, v in self._cache.items() if k in shared}
+        return other
+
     def _memo(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()
@@ -90,8 +102,8 @@ class StorePredictor:
         return a
 
     def _vectors(self, table: DataFrame, names: list[str]) -> DataFrame:
-        idx, val = sparse_vector(names)
-        return table.select(F.lit(GROUP).alias("grp"), F.col("userid").alias("ex"), idx.alias("idx"), val.alias("val"))
+        rows = table.select(F.lit(GROUP).alias("grp"), F.col("userid").alias("ex"), sparse_vector(names).alias("e"))
+        return rows.select("grp", "ex", bagging.vector_id(F.col("e")).alias("vid"), F.col("e.i").alias("idx"), F.col("e.v").cast("array<double>").alias("val"))
 
     # ------------------------------------------------------------ plan
     def example_set(self) -> bagging.ExampleSet:
@@ -153,7 +165,7 @@ class StorePredictor:
             neg = bagging.negative_representatives(es, drawn, self.positives()).select(
                 F.col("target").alias("storeid"), "bag", F.col("ex").alias("userid"), F.lit(0).alias("label")
             )
-            pos = self.positives().join(F.broadcast(fitted.select("target", "bags")), ["target"]).select(
+            pos = self.positives().join(sent_if_small(fitted.select("target", "bags")), ["target"]).select(
                 F.col("target").alias("storeid"),
                 F.explode(F.sequence(F.lit(1), F.col("bags"))).alias("bag"),
                 F.col("ex").alias("userid"),
@@ -167,64 +179,82 @@ class StorePredictor:
         """Model table: one forest per (store, bag)."""
 
         def build():
-            n = len(self.check_features())
             es = self.example_set()
-            rows = (
+            members = (
                 self.bag_members()
-                .join(es.members.select(F.col("ex").alias("userid"), "vid"), ["userid"])
-                .join(es.vectors.select("vid", "idx", "val"), ["vid"])
-                .select(
-                    F.lit(GROUP).alias("grp"),
-                    F.col("storeid").alias("target"),
-                    "bag",
-                    F.col("userid").alias("ex"),
-                    "label",
-                    "idx",
-                    "val",
-                    F.lit(n).alias("n_features"),
-                )
+                .select(F.lit(GROUP).alias("grp"), F.col("storeid").alias("target"), "bag", F.col("userid").alias("ex"), "label")
+                .join(es.members, ["grp", "ex"])
+                .join(sent_if_small(self._fitted().select("target", "k")), ["target"])
             )
-            return fit_models(rows, self.settings.forest)
+            n = self.activity.sparkSession.createDataFrame([(GROUP, len(self.check_features()))], "grp string, n_features int")
+            return fit_models(members, es, n, self.settings.forest)
 
         return self._memo("models", build)
 
     # ------------------------------------------------------------ scoring
-    def _votes_for(self, table: DataFrame) -> DataFrame:
-        names = self.check_features()
-        if feature_columns(table) != names:
-            raise ValueError("the table to score does not carry the training features")
-        users = self._vectors(table, names).select(
-            "grp", F.col("ex").alias("key"), "idx", "val", F.lit(len(names)).alias("n_features")
-        )
-        votes = vote(users, self.models(), self.settings.forest)
-        plan = self.bag_plan().filter(F.col("status") == "fitted").select(F.col("storeid").alias("target"), "bags")
-        return votes.join(F.broadcast(plan), ["target"]).select(
-            F.col("target").alias("storeid"), F.col("key").alias("userid"), "bags", "votes"
-        )
+    def _votes(self, unanimous: bool) -> DataFrame:
+        """``storeid, userid, bags, votes`` for scoring users; only pairs with every planned bag's vote if ``unanimous``."""
+        users = self._vectors(self.scoring_table(), self.check_features()).withColumnRenamed("ex", "key")
+        plan = sent_if_small(self._fitted().select("target", "bags"))
+        votes = vote(users, self.models(), unanimous).join(plan, ["target"])
+        if unanimous:
+            votes = votes.filter(F.col("votes") == F.col("bags"))
+        return cut(votes.select(F.col("target").alias("storeid"), F.col("key").alias("userid"), "bags", "votes"))
 
     def forest_votes(self) -> DataFrame:
         """Per fitted store and scoring user: planned bags and bags voting 1."""
-        return self._memo("votes", lambda: cut(self._votes_for(self.scoring_table())))
+        return self._memo("votes", lambda: self._votes(unanimous=False))
 
     def predictions(self) -> DataFrame:
         """``userid, storeid`` where every planned bag voted 1."""
-        return self.forest_votes().filter(F.col("votes") == F.col("bags")).select("userid", "storeid")
+        return self._memo("unanimous", lambda: self._votes(unanimous=True)).select("userid", "storeid")
 
     def confusion_matrix(self) -> DataFrame:
         """In-sample counts of (real, fit) per fitted store over all training rows."""
-        t = self.training_table()
-        votes = self._votes_for(t)
-        real = t.select(
-            "userid",
-            F.explode(
-                F.array(*[F.struct(F.lit(s).alias("storeid"), F.col(label_column(s)).alias("y")) for s in self.settings.stores])
-            ).alias("r"),
-        ).select("userid", "r.storeid", "r.y")
-        return (
-            votes.join(real, ["storeid", "userid"])
-            .groupBy("storeid", F.col("y").cast("string").alias("real"), F.when(F.col("votes") == F.col("bags"), "1").otherwise("0").alias("fit"))
-            .agg(F.count(F.lit(1)).alias("n"))
+        plan = self.bag_plan().filter(F.col("status") == "fitted").withColumnsRenamed({"storeid": "target"}).withColumn("grp", F.lit(GROUP))
+        cells = confusion_matrix(self.example_set(), self.models(), plan.select("grp", "target", "bags", "positives", "negatives"))
+        return cells.select(F.col("target").alias("storeid"), "real", "fit", "n")
+
+    def _buyers(self) -> DataFrame:
+        """``storeid, userid``: scoring users who ordered there in the predicted month."""
+        month = add_months(self.settings.label_month, 1)
+        return store_purchase_labels(self.activity, month).join(self.scoring_table().select("userid"), ["userid"], "left_semi")
+
+    def _store_list(self) -> DataFrame:
+        return self.activity.sparkSession.createDataFrame([(s,) for s in self.settings.stores], "storeid string")
+
+    def vote_curve(self, levels: list[int]) -> DataFrame:
+        """Per store and level: users predicted when ``level`` percent of the bags must agree, buyers, and hits.
+
+        Users are first counted by their number of votes; every level then reads those few counts.
+        """
+        bought = self._buyers().withColumn("bought", F.lit(1))
+        tally = self.forest_votes().join(bought, ["storeid", "userid"], "left").groupBy("storeid", "bags", "votes").agg(
+            F.count(F.lit(1)).alias("users"), F.count("bought").alias("buyers")
         )
+        reached = lambda c, level: F.coalesce(F.sum(F.when(F.col("votes") * 100 >= F.col("bags") * level, F.col(c))), F.lit(0))
+        rows = F.array(*[F.struct(F.lit(n).alias("level"), reached("users", n).alias("predicted"), reached("buyers", n).alias("hits")) for n in levels])
+        curve = tally.groupBy("storeid").agg(rows.alias("rows")).select("storeid", F.explode("rows").alias("r")).select("storeid", "r.*")
+        actual = self._buyers().groupBy("storeid").agg(F.count(F.lit(1)).alias("actual"))
+        grid = self._store_list().withColumn("level", F.explode(F.array(*map(F.lit, levels))))
+        full = grid.join(curve, ["storeid", "level"], "left").join(actual, ["storeid"], "left").fillna(0)
+        return full.select("storeid", "level", *[F.col(c).cast("bigint") for c in ("predicted", "actual", "hits")])
+
+    def feature_importance(self) -> DataFrame:
+        """Share of each lag count in the impurity that a fitted store's forests remove: 78 rows per store."""
+        ship_code(self.activity.sparkSession)
+
+        def gains(batches):
+            for batch in batches:
+                for target, blob in zip(batch["target"], batch["model"]):
+                    gain = split_gains(bytes(blob))
+                    yield pd.DataFrame({"storeid": target, "i": range(len(gain)), "gain": gain})
+
+        summed = self.models().select("target", "model").mapInPandas(gains, "storeid string, i int, gain double").groupBy("storeid", "i").agg(F.sum("gain").alias("gain"))
+        keys = [(s, source, lag) for s in self.settings.stores for lag in LAGS for source in SOURCES]
+        names = F.array(*[F.struct(F.lit(s).alias("feature_storeid"), F.lit(source).alias("source"), F.lit(lag).alias("lag")) for s, source, lag in keys])
+        whole = F.sum("gain").over(Window.partitionBy("storeid"))
+        return summed.select("storeid", F.get(names, F.col("i")).alias("f"), F.when(whole > 0, F.col("gain") / whole).otherwise(0.0).alias("importance")).select("storeid", "f.*", "importance")
 
     def prediction_flags(self) -> DataFrame:
         return store_flags(self.predictions(), self.settings.stores)
@@ -234,12 +264,7 @@ class StorePredictor:
 
     def backtest(self) -> DataFrame:
         """Per modelled store: users predicted, users who did order there in the predicted month, and hits."""
-        spark = self.activity.sparkSession
-        month = add_months(self.settings.label_month, 1)
-        scoring_users = self.scoring_table().select("userid")
-        actual = store_purchase_labels(self.activity, month).join(scoring_users, ["userid"], "left_semi")
-        pred = self.predictions()
-        stores = spark.createDataFrame([(s,) for s in self.settings.stores], "storeid string")
+        actual, pred, stores = self._buyers(), self.predictions(), self._store_list()
         a = actual.groupBy("storeid").agg(F.count(F.lit(1)).alias("actual"))
         p = pred.groupBy("storeid").agg(F.count(F.lit(1)).alias("predicted"))
         h = pred.join(actual, ["userid", "storeid"]).groupBy("storeid").agg(F.count(F.lit(1)).alias("hits"))
@@ -291,5 +316,5 @@ def store_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every store bag's forest and save the model table; returns it."""
     p = _predictor(spark, data_dir)
     path = f"{output_root(spark)}/store_models/run={new_run_id()}"
-    p.models().select(F.col("target").alias("storeid"), "bag", "n_features", "n_nodes", "model", "path").write.parquet(path)
+    p.models().select(F.col("target").alias("storeid"), "bag", "n_features", "n_nodes", "model").write.parquet(path)
     return spark.read.parquet(path)

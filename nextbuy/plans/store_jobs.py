@@ -6,11 +6,15 @@ Each job takes a Spark session and the folder holding the store order feed
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nextbuy.operators import store_features as sf
 from nextbuy.operators.refine import decode_store_orders
-from nextbuy.plans.store import StorePredictor
+from nextbuy.plans.store import StorePredictor, StoreSettings
 from nextbuy.sources import tables
 
 
@@ -82,3 +86,29 @@ def store_prediction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted, actual and hit users per store for the predicted month."""
     return _predictor(spark, data_dir).backtest()
+
+
+def store_vote_curve(spark: SparkSession, data_dir: str, levels: tuple[int, ...] = tuple(range(10, 101, 10))) -> DataFrame:
+    """October buyers found when 10, 20, ... 100 percent of a store's bags must agree."""
+    return _predictor(spark, data_dir).vote_curve(list(levels))
+
+
+def store_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which past orders and views drive each fitted store's predictions."""
+    return _predictor(spark, data_dir).feature_importance()
+
+
+def prediction_stability(spark: SparkSession, data_dir: str, seeds: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """Per store: scoring users, and those predicted under any and under every one of the seeds.
+
+    The log is read once; bags and forests are drawn anew for each seed.
+    """
+    base = _predictor(spark, data_dir)
+    runs = []
+    for seed in dict.fromkeys(seeds):
+        settings = StoreSettings(forest=replace(base.settings.forest, seed=seed))
+        runs.append(base.with_settings(settings).predictions())
+    found = reduce(DataFrame.unionByName, runs).groupBy("storeid", "userid").agg(F.count(F.lit(1)).alias("times"))
+    per_store = found.groupBy("storeid").agg(F.count(F.lit(1)).alias("predicted_any"), F.count_if(F.col("times") == len(runs)).alias("predicted_all"))
+    stores = spark.createDataFrame([(s,) for s in base.settings.stores], "storeid string")
+    return stores.join(per_store, ["storeid"], "left").fillna(0).select("storeid", F.lit(base.scoring_table().count()).cast("bigint").alias("users"), "predicted_any", "predicted_all")

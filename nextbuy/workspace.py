@@ -5,7 +5,8 @@ in the folder named by ``spark.checkpoint.dir``, which on a cluster must be a
 shared folder. Outputs go under ``nextbuy.output.dir`` when it is set, else
 under ``<checkpoint dir>/nextbuy-output``. Every run writes into a new
 ``run=<id>`` folder, so nothing a previous run wrote is ever deleted; readers
-take the latest run.
+take the latest run. An output with one public name is published when it is
+complete (:func:`publish`).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,11 +63,34 @@ def run_path(root: str, table: str, run_id: str) -> str:
     return f"{root}/{table}/run={run_id}"
 
 
-def read_latest(spark: SparkSession, root: str, table: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Read the newest ``run=<id>`` folder of a table written with :func:`run_path`."""
-    df = spark.read.format(fmt).options(**options).load(f"{root}/{table}")
-    latest = df.agg(F.max("run")).first()[0]
-    return df.filter(F.col("run") == F.lit(latest)).drop("run")
+def latest_run(spark: SparkSession, root: str, table: str) -> str | None:
+    """The newest run id of a table written with :func:`run_path`; None if it was never written."""
+    try:
+        return spark.read.parquet(f"{root}/{table}").agg(F.max("run")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def publish(spark: SparkSession, written: str, published: str) -> None:
+    """Give a finished folder its public name; the folder that had it so far is set aside, not deleted.
+
+    Readers of ``published`` see one whole output, the old or the new one. Until
+    this call a run leaves the published folder as it is, so a failed run changes
+    nothing. Earlier outputs stay in ``_replaced`` beside it, which Spark's
+    readers pass over.
+    """
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    source, target = paths(written), paths(published)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        aside = paths(target.getParent(), f"_replaced/{new_run_id()}")
+        files.mkdirs(aside.getParent())
+        if not files.rename(target, aside):
+            raise OSError(f"could not set {published} aside")
+    if not files.rename(source, target):
+        raise OSError(f"could not publish {written} as {published}")
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -82,6 +107,14 @@ def cut(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def sent_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """Mark a table for a broadcast join if it has few rows; leave the join to Spark beyond that.
+
+    For tables of targets or groups, which are small as a rule but not by nature.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]):
     """Set SQL settings while expressions are built, then restore the previous values.

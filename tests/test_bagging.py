@@ -1,5 +1,7 @@
 """Sampler and forest properties on small made-up training sets."""
 
+from decimal import Decimal
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from nextbuy.operators import bagging, trees
 
 def toy_examples(spark, n_neg=60, n_pos=6):
     # Negatives have distinct one-feature vectors; positives share two vectors.
-    rows = [("g", f"n{i:03d}", [0], [float(i + 1)]) for i in range(n_neg)]
-    rows += [("g", f"p{i}", [1], [float(i % 2 + 1)]) for i in range(n_pos)]
-    ex = spark.createDataFrame(rows, "grp string, ex string, idx array<int>, val array<double>")
+    rows = [("g", f"n{i:03d}", f"n{i:03d}", [0], [float(i + 1)]) for i in range(n_neg)]
+    rows += [("g", f"p{i}", f"p{i % 2}", [1], [float(i % 2 + 1)]) for i in range(n_pos)]
+    ex = spark.createDataFrame(rows, "grp string, ex string, vid string, idx array<int>, val array<double>")
     pos = spark.createDataFrame([("g", f"p{i}", "T") for i in range(n_pos)], "grp string, ex string, target string")
     return ex, pos
 
@@ -67,53 +69,80 @@ def test_forest_separates_a_planted_feature():
     assert trees.fit_forest(X, y, trees.forest_seed(1, "t", 1)) == blob
 
 
-def test_grouped_fit_and_cogrouped_scoring(spark):
-    rows = []
-    for bag in (1, 2):
-        for i in range(20):
-            rows.append(("g", "T", bag, f"e{i:02d}", int(i % 2), [0], [float(i % 2) * 10 + 1], 3))
-    bag_rows = spark.createDataFrame(
-        rows, "grp string, target string, bag int, ex string, label int, idx array<int>, val array<double>, n_features int"
-    )
-    models = bagging.fit_bag_forests(bag_rows, 42)
-    users = spark.createDataFrame(
-        [("g", "hi", [0], [11.0]), ("g", "lo", [0], [1.0])], "grp string, key string, idx array<int>, val array<double>"
-    )
-    votes = {r.key: r.votes for r in bagging.score_forests(users, models, users_per_task=1, nodes_per_task=1).collect()}
-    assert votes == {"hi": 2, "lo": 0}
+def test_draw_is_exact_when_a_bag_is_ranked_in_bins(spark, monkeypatch):
+    ex, pos = toy_examples(spark)
+    es = bagging.example_set(ex, pos)
+    whole = draws(spark, es, 42, bags=3, k=25)
+    monkeypatch.setattr(bagging, "RANKED_ROWS", 4)
+    assert draws(spark, es, 42, bags=3, k=25) == whole
+
 
+def test_vectors_are_named_by_their_exact_amounts(spark):
+    cells = "array<struct<i: int, v: decimal(28,2)>>"
+    rows = [([(0, Decimal(v))],) for v in ("90000000000000.01", "90000000000000.02", "90000000000000.010")] + [([(1, Decimal("90000000000000.01"))],), ([],)]
+    names = [r[0] for r in spark.createDataFrame(rows, f"e {cells}").select(bagging.vector_id(F.col("e"))).collect()]
+    assert names[0] == names[2] and len(set(names)) == 4 and all(len(n) == 32 for n in names)
 
-def test_vote_scores_repeated_vectors_once_and_gives_every_user_its_votes(spark):
-    from nextbuy.plans.modeling import ForestSettings, vote
 
+def test_forest_finds_a_signal_among_constant_features():
+    rng = np.random.default_rng(1)
+    X = np.zeros((160, 78))
+    X[:, 5], X[:, 40] = rng.integers(0, 30, 160), np.arange(160) % 2
+    blob = trees.fit_forest(X, (X[:, 40] == 1).astype(int), trees.forest_seed(1, "t", 1))
+    assert (trees.predict_forest(trees.load_forest(blob), X) == X[:, 40]).all()
+    gains = trees.split_gains(blob)
+    assert gains[40] > gains[5] >= 0 and gains.sum() == gains[5] + gains[40]
+
+
+def test_a_large_bag_is_sampled_and_a_small_one_is_not(spark):
+    rows = spark.range(20_000).select(F.lit("T").alias("target"), F.lit(1).alias("bag"), F.col("id").cast("string").alias("ex"), (F.col("id") % 2).alias("label"), F.lit(10_000).alias("k"))
+    kept = {r["label"]: r["count"] for r in bagging.bounded_bags(rows, 4_000, 42).groupBy("label").count().collect()}
+    assert all(1_800 < n < 2_200 for n in kept.values()) and len(kept) == 2
+    assert bagging.bounded_bags(rows, 20_000, 42).count() == 20_000
+
+
+def made_up_bags(spark, n_bags=3):
     rng = np.random.default_rng(3)
     rows = []
     for grp in ("g1", "g2"):
-        for bag in (1, 2, 3):
+        for bag in range(1, n_bags + 1):
             for i in range(40):
                 x = rng.integers(0, 4, size=3).astype(float)
                 rows.append((grp, f"T{grp}", bag, f"e{i:02d}", int(x[0] + x[2] >= 4), [0, 1, 2], x.tolist(), 3))
-    bag_rows = spark.createDataFrame(
+    return spark.createDataFrame(
         rows, "grp string, target string, bag int, ex string, label int, idx array<int>, val array<double>, n_features int"
     )
-    models = bagging.fit_bag_forests(bag_rows, 7).withColumn("path", F.lit(None).cast("string"))
+
+
+def test_votes_equal_every_forest_asked_alone(spark):
+    from nextbuy.operators import voting
+    from nextbuy.plans.modeling import vote
+
+    models = bagging.fit_bag_forests(made_up_bags(spark), 7).cache()
     # Users of both groups, many sharing a vector, some with an empty one; the same key in two groups.
     users = []
     for grp in ("g1", "g2"):
         for u in range(30):
             x = [float(u % 3), 0.0, float(u % 5)]
             idx = [i for i in range(3) if x[i] != 0]
-            users.append((grp, f"u{u:02d}", idx, [x[i] for i in idx], 3))
-    udf = spark.createDataFrame(users, "grp string, key string, idx array<int>, val array<double>, n_features int")
-    got = {(r.target, r.key): r.votes for r in vote(udf, models, ForestSettings()).collect()}
+            users.append((grp, f"u{u:02d}", str(x), idx, [x[i] for i in idx], [f"T{grp}"] if u % 4 else ["other"]))
+    udf = spark.createDataFrame(users, "grp string, key string, vid string, idx array<int>, val array<double>, wanted array<string>")
 
     want = {}
     for m in models.collect():
         forest = trees.load_forest(bytes(m.model))
-        for grp, key, idx, val, _ in users:
-            if grp != m.grp:
-                continue
-            X = trees.dense_matrix([idx], [val], 3)
-            want[(m.target, key)] = want.get((m.target, key), 0) + int(trees.predict_forest(forest, X)[0])
-    assert got == want
-    assert len(got) == 60
+        for grp, key, _, idx, val, _ in users:
+            if grp == m.grp:
+                X = trees.dense_matrix([idx], [val], 3)
+                want[m.target, key] = want.get((m.target, key), 0) + int(trees.predict_forest(forest, X)[0])
+    read = lambda df: {(r.target, r.key): r.votes for r in df.collect()}
+    assert read(vote(udf.drop("wanted"), models)) == {k: v for k, v in want.items()} and len(want) == 60
+    all_agree = {k: v for k, v in want.items() if v == 3}
+    assert read(vote(udf.drop("wanted"), models, unanimous=True)) == all_agree and 0 < len(all_agree) < 60
+    asked = {(f"T{u[0]}", u[1]) for u in users if "other" not in u[5]}
+    assert read(vote(udf, models, unanimous=True)) == {k: v for k, v in all_agree.items() if k in asked}
+    # One forest in each broadcast: several passes add up.
+    vectors = udf.groupBy("grp", "vid").agg(F.first("idx").alias("idx"), F.first("val").alias("val"))
+    for unanimous in (False, True):
+        once, often = (voting.votes_for_vectors(vectors, models, unanimous, nodes=n) for n in (10**9, 1))
+        assert sorted(once.select("vid", "target", "votes").collect()) == sorted(often.select("vid", "target", "votes").collect())

@@ -14,9 +14,9 @@ def test_confusion_matrix_matches_scoring_every_example(spark, data_root, folder
 
     # Brute force: score every training example, repeats included, and compare with its own labels.
     examples = p._vectors(p.training_rows(), ["storeid", "period", "userid"]).select(
-        F.col("storeid").alias("grp"), example_key().alias("key"), "idx", "val", "n_features"
+        F.col("storeid").alias("grp"), example_key().alias("key"), "vid", "idx", "val"
     )
-    votes = vote(examples, p.models(), p.settings.forest)
+    votes = vote(examples, p.models()).drop("grp")
     fitted = p.bag_plan().filter(F.col("status") == "fitted").select(F.col("target_id").alias("target"), "storeid", "bags")
     labels = p.training_rows().filter(F.col("label") == 1).select(
         F.col("storeid"), example_key().alias("key"), F.col("target_id").alias("target"), F.lit("1").alias("real")

@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from nextbuy.plans import category_jobs as cj
+from nextbuy.plans import pattern_jobs as pj
 from nextbuy.plans import refine_jobs as rj
 
 TABLES = ["order_lines_raw", "page_views_raw", "store_order_lines", "store_view_log"]
@@ -32,6 +33,9 @@ CASES = {
     "category_one_vs_rest_examples": (cj.category_one_vs_rest_examples, cj.CATEGORY_ONE_VS_REST_EXAMPLES_SQL),
     "category_bag_plan": (cj.category_bag_plan, cj.CATEGORY_BAG_PLAN_SQL),
     "category_targets_skipped": (cj.category_targets_skipped, cj.CATEGORY_TARGETS_SKIPPED_SQL),
+    "next_month_conversion": (pj.next_month_conversion, pj.NEXT_MONTH_CONVERSION_SQL),
+    "order_lead_times": (pj.order_lead_times, pj.ORDER_LEAD_TIMES_SQL),
+    "recommend_new_categories": (pj.recommend_new_categories, pj.RECOMMEND_NEW_CATEGORIES_SQL),
 }
 
 

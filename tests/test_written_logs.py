@@ -2,8 +2,12 @@
 
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from nextbuy.plans import category_jobs, refine_jobs
 from nextbuy.sources.csv import read_csv, write_csv
+from nextbuy.workspace import OUTPUT_DIR_CONF, session_conf
 
 
 def test_loaded_logs_equal_the_refined_rows(spark, data_root):
@@ -18,6 +22,17 @@ def test_loaded_logs_equal_the_refined_rows(spark, data_root):
         assert Counter((r.source, r.amt, *[r[c] for c in columns]) for r in got) == want
 
 
+def test_a_rerun_replaces_the_published_logs_and_a_failed_one_does_not(spark, data_root, tmp_path):
+    with session_conf(spark, {OUTPUT_DIR_CONF: str(tmp_path)}):
+        for folder in ("sf0.001", "odd"):
+            counts = {r.output: r.rows for r in refine_jobs.refine_logs(spark, f"{data_root}/{folder}").collect()}
+        raw = {"orders": "order_lines_raw", "views": "page_views_raw"}
+        assert counts == {name: spark.read.parquet(f"{data_root}/odd/{table}.parquet").count() for name, table in raw.items()}
+        with pytest.raises(AnalysisException):
+            refine_jobs.refine_logs(spark, f"{tmp_path}/nothing-here")
+        assert {name: read_csv(spark, f"{tmp_path}/refined/{name}").count() for name in raw} == counts
+
+
 def test_csv_keeps_any_text(spark, tmp_path):
     values = ["007", " a ", "a,b", 'say "x"', "back\\slash", "end,\\", '\\"', "two\nlines", "carriage\rreturn", "\u5546\u5e97", None]
     write_csv(spark.createDataFrame(list(enumerate(values)), "i int, value string"), f"{tmp_path}/csv")
