@@ -8,7 +8,7 @@ gathered in one place; each of its events is a row with its place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.workspace import cut
@@ -25,51 +25,62 @@ def _json(**fields: Column) -> Column:
     return F.to_json(F.struct(*[fields[k].alias(k) for k in sorted(fields)]))
 
 
-def link_results(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Add ``content`` and ``has_result`` to calls (conv_id, call_id, ...).
+def _answered(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Results with ``call_turn``, the turn of the latest call with their identifier up to them, and their ``place`` among its results.
 
-    Of several results with one identifier the earliest counts, then the
-    smallest by its text. A call without conversation or identifier has none.
+    Both are null for a result that no call comes before. A conversation may number
+    its calls anew in each turn.
     """
-    first = results.filter("conv_id is not null and call_id is not null").groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "content")).alias("_result"))
-    linked = calls.join(first, ["conv_id", "call_id"], "left")
-    return linked.withColumns({"content": F.col("_result.content"), "has_result": F.col("_result").isNotNull()}).drop("_result")
+    asked = calls.select("conv_id", "call_id", "turn", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("content")).distinct()
+    events = asked.union(results.select("conv_id", "call_id", "turn", F.lit(1).alias("kind"), "content"))
+    upto = Window.partitionBy("conv_id", "call_id").orderBy("turn", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.when((F.col("kind") == 0) & F.col("conv_id").isNotNull() & F.col("call_id").isNotNull(), F.struct("turn"))
+    met = events.withColumn("call", F.last(known, ignorenulls=True).over(upto)).filter("kind = 1").drop("kind")
+    place = F.row_number().over(Window.partitionBy("conv_id", "call_id", "call").orderBy("turn", "content"))
+    return met.select("conv_id", "call_id", "turn", "content", F.col("call.turn").alias("call_turn"), F.when(F.col("call").isNotNull(), place).alias("place"))
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, level, misuse): a topological order of the calls within each turn.
+    """(conv_id, turn, call_id, level, misuse): a topological order of the calls within each turn.
 
     Results of earlier turns are there when a turn begins, so only calls that
     use each other within a turn need an order: ``level`` is one more than the
-    highest level used, or 0. ``misuse`` lists results that come from a later
-    turn or from no call. Calls that wait for each other, or for such calls,
-    have no row. Each round settles one level of all turns.
+    highest level used, or 0. A used identifier means its latest call up to the
+    turn. ``misuse`` lists results that come from a later turn or from no call.
+    Calls that wait for each other, or for such calls, have no row. Each round
+    settles one level of all turns.
     """
+    node = ["conv_id", "turn", "call_id"]
     used = F.regexp_extract_all("arguments", F.lit(r'"\Q' + RESULT_OF + r'\E([^"]+)"'), F.lit(1))
-    known = calls.select("conv_id", F.col("call_id").alias("used"), F.col("turn").alias("used_turn"))
-    uses = cut(calls.select("conv_id", "call_id", "turn", F.explode(F.array_distinct(used)).alias("used")).join(known, ["conv_id", "used"], "left"))
-    wrong = F.when(F.col("used_turn").isNull(), F.concat(F.lit("unknown result "), "used")).when(F.col("used_turn") > F.col("turn"), F.concat(F.lit("later result "), "used"))
-    misuse = uses.groupBy("conv_id", "call_id").agg(F.array_sort(F.collect_set(wrong)).alias("misuse"))
-    waiting = cut(uses.filter("used_turn = turn").select("conv_id", "call_id", "used"))
-    settled = cut(calls.select("conv_id", "call_id").join(waiting, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(0)))
+    uses = calls.select(*node, F.explode(F.array_distinct(used)).alias("used")).distinct()
+    known = calls.select("conv_id", F.col("call_id").alias("used"), "turn", F.lit(None).cast("string").alias("call_id")).distinct()
+    by_name = Window.partitionBy("conv_id", "used").orderBy("turn")
+    upto = by_name.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    called = F.when(F.col("call_id").isNull(), F.col("turn"))
+    placed = known.unionByName(uses).withColumns({"used_turn": F.max(called).over(upto), "any_turn": F.max(called).over(Window.partitionBy("conv_id", "used"))})
+    uses = cut(placed.filter("call_id is not null"))
+    wrong = F.when(F.col("any_turn").isNull(), F.concat(F.lit("unknown result "), "used")).when(F.col("used_turn").isNull(), F.concat(F.lit("later result "), "used"))
+    misuse = uses.groupBy(*node).agg(F.array_sort(F.collect_set(wrong)).alias("misuse"))
+    waiting = cut(uses.filter("used_turn = turn").select(*node, "used"))
+    settled = cut(calls.select(*node).distinct().join(waiting, node, "left_anti").withColumn("level", F.lit(0)))
     while not waiting.isEmpty():
         met = settled.withColumnRenamed("call_id", "used")
-        state = waiting.join(met, ["conv_id", "used"], "left").groupBy("conv_id", "call_id").agg((F.max("level") + 1).alias("level"), F.bool_and(F.col("level").isNotNull()).alias("ready"))
+        state = waiting.join(met, ["conv_id", "turn", "used"], "left").groupBy(*node).agg((F.max("level") + 1).alias("level"), F.bool_and(F.col("level").isNotNull()).alias("ready"))
         ready = cut(state.filter("ready").drop("ready"))
         if ready.isEmpty():
             break
         settled = settled.union(ready)
-        waiting = cut(waiting.join(ready, ["conv_id", "call_id"], "left_anti"))
-    return settled.join(misuse, ["conv_id", "call_id"], "left")
+        waiting = cut(waiting.join(ready, node, "left_anti"))
+    return settled.join(misuse, node, "left")
 
 
-def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
-    """(conv_id, call_id, errors) for calls whose arguments break the schema of their tool.
+def with_argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Add ``errors``: what a call's arguments break in the schema of their tool; empty if nothing.
 
     ``schemas`` has a row (tool, field, type, required) per argument; types are
     those of JSON schema. An argument that names a result fits any type.
     """
-    parsed = calls.select("conv_id", "call_id", "tool", F.try_parse_json("arguments").alias("parsed"))
+    parsed = calls.withColumn("parsed", F.try_parse_json("arguments"))
     is_object = F.schema_of_variant("parsed").startswith("OBJECT<")
     fields = schemas.filter("tool is not null and field is not null").groupBy("tool", "field").agg(F.min("type").alias("type"), F.bool_or("required").alias("required"))
     tools = fields.groupBy("tool").agg(F.map_from_entries(F.collect_list(F.struct("field", F.struct("type", F.coalesce("required", F.lit(False)).alias("required"))))).alias("fields"))
@@ -92,7 +103,7 @@ def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
         .when(F.col("given").isNull(), F.array(F.lit("not an object")))
         .otherwise(F.array_sort(F.concat(F.array_compact(wrong), F.transform(missing, lambda f: F.concat(F.lit("missing "), f)))))
     )
-    return known.select("conv_id", "call_id", errors.alias("errors")).filter(F.size("errors") > 0)
+    return known.select(*calls.columns, errors.alias("errors"))
 
 
 def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -103,30 +114,43 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
     Sorted by the five leading columns, nulls first, each conversation reads in
     order: a turn's message, then its calls, each followed by its result.
     ``errors`` of a call lists what its arguments break, results it can't use,
-    ``no result`` and ``circular``; it is empty for everything else.
-
-    Calls and results need a conversation and an identifier; of calls that
-    repeat both, the earliest stays. Results without a call are left out.
-    Messages all stay, repeated ones and those with nulls too; null fields are
-    left out of the JSON.
+    ``no result``, ``circular`` and ``no identifier``; that of a result is ``no
+    call`` or ``repeated result`` if it belongs to none. It is empty for everything else.
+
+    A result belongs to the latest call up to it with its identifier, and the first
+    such result stands beside the call. All other results stay in their own turn,
+    behind its calls. Calls and results without conversation or identifier are linked to
+    nothing. Rows that repeat a call in every column count as one; of different
+    calls with one identifier in a turn, the first by tool and arguments gets the
+    result. Messages and results all stay, repeated ones and those with nulls too;
+    null fields are left out of the JSON.
     """
-    named = calls.filter("conv_id is not null and call_id is not null")
-    once = cut(named.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "tool", "arguments")).alias("c")).select("conv_id", "call_id", "c.*"))
-    ordered = link_results(once, results).join(call_levels(once), ["conv_id", "call_id"], "left").join(argument_errors(once, schemas), ["conv_id", "call_id"], "left")
-    misuse = F.coalesce("misuse", F.array().cast("array<string>"))
-    other = F.array_compact(F.array(F.when(~F.col("has_result"), F.lit("no result")), F.when(F.col("level").isNull(), F.lit("circular"))))
+    node = ["conv_id", "turn", "call_id"]
+    whole = calls.select(*node, "tool", "arguments").distinct()
+    once = cut(with_argument_errors(whole.withColumn("place", F.row_number().over(Window.partitionBy(*node).orderBy("tool", "arguments"))), schemas))
+    named = once.filter("conv_id is not null and turn is not null and call_id is not null")
+    answers = cut(_answered(once, results))
+    beside = answers.filter("place = 1").select("conv_id", F.col("call_turn").alias("turn"), "call_id", "content", "place", F.lit(True).alias("has_result"))
+    ordered = once.join(call_levels(named), node, "left").join(beside, [*node, "place"], "left")
+
     no_errors = F.array().cast("array<string>")
+    is_named = F.col("conv_id").isNotNull() & F.col("turn").isNotNull() & F.col("call_id").isNotNull()
+    other = F.array_compact(F.array(
+        F.when(F.col("has_result").isNull(), F.lit("no result")), F.when(is_named & F.col("level").isNull(), F.lit("circular")), F.when(~is_named, F.lit("no identifier"))
+    ))
     arguments = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.col("arguments"))
     call = _json(role=F.lit("assistant"), tool_call_id=F.col("call_id"), name=F.col("tool"), arguments=arguments)
     result = _json(role=F.lit("tool"), tool_call_id=F.col("call_id"), content=F.col("content"))
     parts = F.array(
-        F.struct(F.lit(1).alias("part"), call.alias("message"), F.concat(F.coalesce("errors", no_errors), misuse, other).alias("errors")),
+        F.struct(F.lit(1).alias("part"), call.alias("message"), F.concat("errors", F.coalesce("misuse", no_errors), other).alias("errors")),
         F.struct(F.lit(2).alias("part"), F.when(F.col("has_result"), result).alias("message"), no_errors.alias("errors")),
     )
     last = F.lit((1 << 31) - 1)
     events = ordered.select("conv_id", "turn", F.coalesce("level", last).alias("level"), "call_id", F.inline(parts)).filter("message is not null")
+    reason = F.when(F.col("place").isNull(), F.lit("no call")).otherwise(F.lit("repeated result"))
+    stray = answers.filter("place is null or place > 1").select("conv_id", "turn", last.alias("level"), "call_id", F.lit(2).alias("part"), result.alias("message"), F.array(reason).alias("errors"))
     said = messages.select(
         "conv_id", "turn", F.lit(None).cast("int").alias("level"), F.lit(None).cast("string").alias("call_id"), F.lit(0).alias("part"),
         _json(role=F.col("role"), content=F.col("text")).alias("message"), no_errors.alias("errors"),
     )
-    return said.union(events)
+    return said.union(events).union(stray)

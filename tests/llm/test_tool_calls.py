@@ -34,8 +34,23 @@ def test_events_are_linked_ordered_and_canonical(chat):
         '{"content":"found","role":"tool","tool_call_id":"b"}',
         '{"arguments":"{\\"a\\":\\"$result:b\\"}","name":"add","role":"assistant","tool_call_id":"a"}',
         '{"content":"2","role":"tool","tool_call_id":"a"}',
+        '{"content":"lost","role":"tool","tool_call_id":"zz"}',
+    ]
+    assert all(r.errors == [] for r in rows[:-1]) and (rows[-1].turn, rows[-1].errors) == (2, ["no call"])
+
+
+def test_calls_numbered_anew_in_each_turn_keep_their_results(chat):
+    calls = [(1, t, "call_0", "find", '{"q": "%d"}' % t) for t in (1, 3, 5)] + [(1, 5, "call_1", "find", '{"q": "$result:call_0"}'), (1, 3, "call_1", "find", '{"q": "$result:call_1"}')]
+    results = [(1, t + 1, "call_0", f"found {t}") for t in (1, 3, 5)] + [(1, 0, "call_0", "early"), (1, 2, "call_0", "found twice")]
+    rows = chat([], calls, results)
+    said = [(r.turn, r.level, json.loads(r.message).get("content"), r.errors) for r in rows if r.part == 2]
+    last = (1 << 31) - 1
+    assert said == [
+        (0, last, "early", ["no call"]), (1, 0, "found 1", []), (2, last, "found twice", ["repeated result"]), (3, 0, "found 3", []), (5, 0, "found 5", []),
+    ]
+    assert [(r.turn, r.call_id, r.level, r.errors) for r in rows if r.part == 1] == [
+        (1, "call_0", 0, []), (3, "call_0", 0, []), (3, "call_1", last, ["no result", "circular"]), (5, "call_0", 0, []), (5, "call_1", 1, ["no result"]),
     ]
-    assert all(r.errors == [] for r in rows)
 
 
 def test_errors_of_calls(chat):
@@ -59,4 +74,5 @@ def test_errors_of_calls(chat):
 def test_odd_rows(chat):
     assert chat([], [], []) == []
     rows = chat([(None, None, None, None), (1, 1, "user", "x"), (1, 1, "user", "x")], [(None, 1, "a", "find", "{}"), (1, 1, None, "find", "{}")], [(1, 1, None, "r")])
-    assert [r.message for r in rows] == ["{}", '{"content":"x","role":"user"}', '{"content":"x","role":"user"}']
+    assert [r.message for r in rows if r.part == 0] == ["{}", '{"content":"x","role":"user"}', '{"content":"x","role":"user"}']
+    assert sorted((r.part, r.errors) for r in rows if r.part) == [(1, ["missing q", "no result", "no identifier"])] * 2 + [(2, ["no call"])]
