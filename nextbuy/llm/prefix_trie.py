@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.llm.mixing import word_count
-from nextbuy.llm.ordering import with_running_sums
+from nextbuy.llm.ordering import with_places
 from nextbuy.workspace import cut, ship_code
 
 BLOCK = 32
@@ -43,10 +43,8 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
     and texts become empty. Repeated rows stay, one after the other. Rows
     without ``conv_id`` belong to no conversation and are left out.
     """
-    filled = conversations.filter("conv_id is not null").select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
-    numbered = with_running_sums(filled, ["conv_id", "turn", "role", "text"], {"row_no": 1})
-    firsts = numbered.groupBy("conv_id").agg(F.min("row_no").alias("first"))
-    return numbered.join(firsts, "conv_id").select("conv_id", (F.col("row_no") - F.col("first")).alias("place"), "role", "text")
+    filled = conversations.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+    return with_places(filled, "conv_id", ["turn", "role", "text"], "place").select("conv_id", "place", "role", "text")
 
 
 def prefix_trie(turns: DataFrame, members: DataFrame) -> DataFrame:
@@ -64,13 +62,13 @@ def prefix_trie(turns: DataFrame, members: DataFrame) -> DataFrame:
     steps = cut(turns.select("conv_id", "place", *step, word_count(F.col("text")).alias("words")))
     whole = steps.groupBy("conv_id").agg(F.bit_xor("a").alias("name_a"), F.bit_xor("b").alias("name_b"))
     ends = cut(members.select("conv_id").join(whole, "conv_id", "left").fillna(0, _NAME))
-    sequences = cut(ends.groupBy(*_NAME).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("weight")))
+    sequences = ends.groupBy(*_NAME).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("weight"))
 
     paths = cut(_named(steps.join(sequences.select("conv_id", "weight"), "conv_id")))
     found = paths.groupBy(*_NAME).agg(
         F.min("conv_id").alias("conv_id"), (F.min("place") + 1).alias("depth"), F.sum("weight").alias("n_convs"), F.min("words").alias("words"), *[F.min(p).alias(p) for p in _PARENT]
     )
-    everything = sequences.agg(F.min("conv_id").alias("conv_id"), F.sum("weight").alias("n_convs")).filter("n_convs > 0")
+    everything = ends.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).filter("n_convs > 0")
     root = everything.select(*[F.lit(0).cast("long").alias(n) for n in _NAME], "conv_id", F.lit(0).cast("long").alias("depth"), "n_convs", F.lit(0).cast("long").alias("words"), *[F.lit(None).cast("long").alias(p) for p in _PARENT])
     nodes = cut(found.unionByName(root))
     children = nodes.filter("depth > 0").groupBy(*[F.col(p).alias(n) for p, n in zip(_PARENT, _NAME)]).agg(F.count("*").alias("n_children"))
@@ -90,44 +88,49 @@ def prefix_trie(turns: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _across_halves(blocks: DataFrame, total: dict[str, Column], lower_gives: bool) -> DataFrame:
+def _across_halves(steps: DataFrame, total: dict[str, Column], lower_gives: bool) -> DataFrame | None:
     """For each (conv_id, block): totals over all blocks behind it (``lower_gives``) or before it.
 
     At every height a block lies in an upper or a lower half; one half's total
-    goes to each block of the other. Blocks that get nothing have no row.
+    goes to each block of the other. Blocks that get nothing have no row. None if
+    all sequences end within their first block.
     """
-    top = blocks.agg(F.max("block")).first()[0] or 0
-    heights = F.sequence(F.lit(0), F.lit(max(0, int(top).bit_length() - 1)))
-    parted = blocks.withColumn("height", F.explode(heights)).withColumns({"lower": F.expr("shiftright(block, height) % 2 = 1"), "tree": F.expr("shiftright(block, height + 1)")})
+    top = steps.agg(F.max("block")).first()[0]
+    if not top:
+        return None
+    long = steps.filter("block > 0").select("conv_id").distinct()
+    blocks = steps.join(long, "conv_id", "left_semi").groupBy("conv_id", "block").agg(*[c.alias(n) for n, c in total.items()])
+    heights = F.sequence(F.lit(0), F.lit(int(top).bit_length() - 1))
+    parted = cut(blocks).withColumn("height", F.explode(heights)).withColumns({"lower": F.expr("shiftright(block, height) % 2 = 1"), "tree": F.expr("shiftright(block, height + 1)")})
     at = ["conv_id", "height", "tree"]
     gives = F.col("lower") if lower_gives else ~F.col("lower")
     given = parted.filter(gives).groupBy(*at).agg(*[c.alias(n) for n, c in total.items()])
-    return parted.filter(~gives).select("block", *at).join(given, at).groupBy("conv_id", "block").agg(*[c.alias(n) for n, c in total.items()])
+    return parted.filter(~gives).select("block", *at).join(given, at).groupBy("conv_id", "block").agg(*[c.alias(f"{n}_there") for n, c in total.items()])
+
+
+def _with_rest(steps: DataFrame, rest: DataFrame | None, names: list[str]) -> DataFrame:
+    there = [f"{n}_there" for n in names]
+    if rest is None:
+        return steps.withColumns({n: F.lit(0).cast("long") for n in there})
+    return steps.join(rest, ["conv_id", "block"], "left").fillna(0, there)
 
 
 def _named(steps: DataFrame) -> DataFrame:
     """Add the names of the node and its parent to every (conv_id, place, a, b, ...)."""
     steps = steps.withColumn("block", F.floor(F.col("place") / BLOCK))
-    total = {"a": F.bit_xor("a"), "b": F.bit_xor("b")}
-    long = steps.filter(F.col("place") >= BLOCK).select("conv_id").distinct()
-    blocks = cut(steps.join(long, "conv_id", "left_semi").groupBy("conv_id", "block").agg(*[c.alias(n) for n, c in total.items()]))
-    before = _across_halves(blocks, total, lower_gives=False).withColumnsRenamed({"a": "from_a", "b": "from_b"})
+    before = _across_halves(steps, {"a": F.bit_xor("a"), "b": F.bit_xor("b")}, lower_gives=False)
     upto = Window.partitionBy("conv_id", "block").orderBy("place")
-    named = steps.join(before, ["conv_id", "block"], "left").fillna(0, ["from_a", "from_b"])
-    named = named.withColumns({f"name_{x}": F.col(f"from_{x}").bitwiseXOR(F.bit_xor(x).over(upto)) for x in "ab"})
-    return named.withColumns({f"parent_{x}": F.col(f"name_{x}").bitwiseXOR(F.col(x)) for x in "ab"}).drop("a", "b", "from_a", "from_b")
+    named = _with_rest(steps, before, ["a", "b"]).withColumns({f"name_{x}": F.col(f"{x}_there").bitwiseXOR(F.bit_xor(x).over(upto)) for x in "ab"})
+    return named.withColumns({f"parent_{x}": F.col(f"name_{x}").bitwiseXOR(F.col(x)) for x in "ab"}).drop("a", "b", "a_there", "b_there")
 
 
 def _totals(paths: DataFrame, own: DataFrame) -> DataFrame:
     """(name, n_leaves, saved_tokens): sums of ``own`` over the subtree of every node but the root."""
     valued = cut(paths.select("conv_id", "place", "block", *_NAME).join(own, ["conv_id", "place"], "left").fillna(0, ["leaves", "saved"]))
-    total = {"leaves": F.sum("leaves"), "saved": F.sum("saved")}
-    long = valued.filter(F.col("place") >= BLOCK).select("conv_id").distinct()
-    blocks = cut(valued.join(long, "conv_id", "left_semi").groupBy("conv_id", "block").agg(*[c.alias(n) for n, c in total.items()]))
-    behind = _across_halves(blocks, total, lower_gives=True).withColumnsRenamed({"leaves": "more_leaves", "saved": "more_saved"})
+    behind = _across_halves(valued, {"leaves": F.sum("leaves"), "saved": F.sum("saved")}, lower_gives=True)
     onward = Window.partitionBy("conv_id", "block").orderBy(F.desc("place"))
-    grafted = valued.withColumns({n: F.sum(n).over(onward) for n in total}).join(behind, ["conv_id", "block"], "left").fillna(0, ["more_leaves", "more_saved"])
-    return grafted.groupBy(*_NAME).agg(F.sum(F.col("leaves") + F.col("more_leaves")).alias("n_leaves"), F.sum(F.col("saved") + F.col("more_saved")).alias("saved_tokens"))
+    grafted = _with_rest(valued.withColumns({n: F.sum(n).over(onward) for n in ("leaves", "saved")}), behind, ["leaves", "saved"])
+    return grafted.groupBy(*_NAME).agg(F.sum(F.col("leaves") + F.col("leaves_there")).alias("n_leaves"), F.sum(F.col("saved") + F.col("saved_there")).alias("saved_tokens"))
 
 
 def _digests(ends: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ def balanced_shards(rows: DataFrame, size: Column, group: Column, tie: Column, s
     may stay empty. A column named ``shard`` or ``slot`` is replaced; others stay.
     """
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
-    keyed = rows.select(F.struct(*kept).alias("row"), size.cast("long").alias("size"), group.alias("group"), tie.alias("tie"))
-    placed = with_running_sums(keyed, ["group", "tie"], {"before": "size", "place": 1})
+    keyed = cut(rows.select(F.struct(*kept).alias("row"), size.cast("long").alias("size"), group.alias("group"), tie.alias("tie")))
+    placed = cut(with_running_sums(keyed, ["group", "tie"], {"before": "size", "place": 1}))
     total = placed.agg(F.max(F.col("before") + F.col("size"))).first()[0] or 1
     cuts = F.array(*[F.lit(float(c)) for c in _cuts(placed, total, shards)])
 
