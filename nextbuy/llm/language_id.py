@@ -128,6 +128,7 @@ def fit(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ContextTrees |
     The fit reads about ``sample_texts / languages`` texts of each language,
     drawn by a hash of the whole row; rarer languages are used whole.
     """
+    ship_code(labelled.sparkSession)
     usable = labelled.filter("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
