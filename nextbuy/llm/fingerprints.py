@@ -8,9 +8,11 @@ the texts are, how much of one lies in the other, and how many shingles there ar
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from nextbuy.llm.shingles import shingle_hashes, shingle_sets
 from nextbuy.workspace import ship_code
 
 K = 128
+#: Rows whose texts are hashed at once; the others of a batch stay in its Arrow buffers.
+SLICE_ROWS = 256
 
 
 def _smallest(shingles: np.ndarray) -> np.ndarray:
@@ -80,6 +84,35 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     return compare(a, b)
 
 
+def versions_compared(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """Fingerprints of several texts of each row, and how alike the first and each other one are.
+
+    The text columns give way to ``fingerprint`` and, for each other one, to
+    ``<name>_fingerprint`` and ``near_<name>`` (0 to 1); null counts as empty. Texts
+    are read from the Arrow buffers a few at a time. A text that also stands in the
+    row before, as a next document's does, is not hashed again.
+    """
+    ship_code(rows.sparkSession)
+    kept = [f for f in rows.schema if f.name not in (text, *others)]
+    prints = ["fingerprint string", *[f"`{o}_fingerprint` string, `near_{o}` double" for o in others]]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + prints)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                texts = [part.column(c).cast(pa.binary()).to_pylist() for c in (text, *others)]
+                unlike = list(dict.fromkeys(t or b"" for column in texts for t in column))
+                sketches = dict(zip(unlike, map(_smallest, shingle_sets(unlike)), strict=True))
+                own, *rest = [[sketches[t or b""] for t in column] for column in texts]
+                columns = [part.column(f.name) for f in kept] + [pa.array(map(packed, own), pa.string())]
+                for other in rest:
+                    columns += [pa.array(map(packed, other), pa.string()), pa.array(map(resemblance, own, other), pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, [*[f.name for f in kept], "fingerprint", *[n for o in others for n in (f"{o}_fingerprint", f"near_{o}")]])
+
+    return rows.mapInArrow(compare, schema)
+
+
 def merged_fingerprints(docs: DataFrame, key: str) -> DataFrame:
     """(key, hashes) of all texts (key, text) of each key together, as an ascending array.
 

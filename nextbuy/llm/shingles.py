@@ -52,16 +52,16 @@ def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return first, mix((sums[end] - sums[first]) * _powers_of(_BACK, len(codes) + 1)[first] + (end - first).astype(np.uint64))
 
 
-def shingle_sets(texts: Iterable[str | None], words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str | bytes | None], words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """Sorted distinct hashes of every text's word shingles.
 
     A text of fewer words has one shingle, its whole word sequence; a text
-    without words has none. Short texts are hashed together.
+    without words has none. Bytes are taken as UTF-8. Short texts are hashed together.
     """
     waiting: list[bytes] = []
     size = 0
     for text in texts:
-        encoded = (text or "").encode("utf-8", "surrogatepass")
+        encoded = text if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")
         if waiting and size + len(encoded) > PIECE:
             yield from _sets_of(waiting, words)
             waiting, size = [], 0

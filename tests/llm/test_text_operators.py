@@ -143,3 +143,14 @@ def test_article_without_its_surroundings(pages, make):
     texts = {r.page_id: r.text for r in html_text.extract_text(odd, classifier).collect()}
     assert texts[1] == texts[2] == texts[5] == "" and texts[3] == f"a & b c {long}\n\n{long}"
     assert html_text.extract_text(odd.limit(0), html_text.fit(odd.limit(0))).count() == 0
+
+
+def test_versions_are_compared_like_single_fingerprints(spark):
+    words = [f"w{i}" for i in range(900)]
+    texts = [" ".join(words[i : i + 400]) for i in (0, 50, 300)] + [None, "", "two words", "é " * 300]
+    rows = [(i, a, b, "kept") for i, a in enumerate(texts) for b in texts]
+    got = fingerprints.versions_compared(spark.createDataFrame(rows, "id int, a string, b string, near string"), "a", ["b"]).collect()
+    assert len(got) == len(rows) and {r["near"] for r in got} == {"kept"}
+    for r, (i, a, b, _) in zip(sorted(got, key=lambda r: (r["id"], r["b_fingerprint"])), sorted(rows, key=lambda r: (r[0], fingerprints.packed(fingerprints.sketch(r[2])))), strict=True):
+        one, two = fingerprints.sketch(a), fingerprints.sketch(b)
+        assert (r["id"], r["fingerprint"], r["b_fingerprint"], r["near_b"]) == (i, fingerprints.packed(one), fingerprints.packed(two), fingerprints.resemblance(one, two))
