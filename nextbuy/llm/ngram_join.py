@@ -34,6 +34,8 @@ OUTLINE_BITS = 1 << 10
 #: Pivots are tried again while they link more than one in so many documents.
 PIVOT_SHARE = 50
 BATCH_ROWS = 1000
+#: Lists of a node that its entries are checked against, so that pairs do not meet again and again.
+FIRST_LISTS = 8
 #: Bits of the filter that tells which texts take part in a comparison.
 FILTER_BITS = 1 << 26
 
@@ -199,10 +201,9 @@ def _components(docs: DataFrame, percent: int) -> DataFrame:
     # One posting per prefix shingle and group; only shingles that two groups share go on. Shingles that
     # the same groups share, such as those of one passage, make one list, named by a hash of its groups.
     heads = groups.select(F.col("head").alias("doc_id"), "group")
-    packed = prefixes.join(heads, ["doc_id", "group"]).select("doc_id", "prefix").dropDuplicates(["doc_id"])
+    packed = cut(prefixes.join(heads, ["doc_id", "group"]).select("doc_id", "prefix").dropDuplicates(["doc_id"]))
     postings = packed.select(F.explode("prefix").alias("token"), F.col("doc_id").alias("head"))
-    by_token = Window.partitionBy("token")
-    listed = postings.withColumns({"n": F.count("*").over(by_token), "list": F.bit_xor(F.xxhash64("head")).over(by_token)}).filter("n > 1")
+    listed = _with_totals(postings, "token", met=F.count("*"), list=F.bit_xor(F.xxhash64("head"))).filter("met > 1")
     lists = cut(listed.select(F.col("list").alias("token"), "head").distinct())
 
     members = classes.join(groups, "group").select("node", "head", F.col("n_shingles").alias("n"))
@@ -213,8 +214,7 @@ def _components(docs: DataFrame, percent: int) -> DataFrame:
     listed = lists.join(in_play, "head").select("token", "node", "n").union(
         in_play.join(shared, "head").select(F.xxhash64("head", F.lit("group")).alias("token"), "node", "n")
     )
-    meets = listed.withColumn("meets", F.count("*").over(Window.partitionBy("token")))
-    entries = cut(meets.withColumn("meets", F.sum("meets").over(Window.partitionBy("node"))))
+    entries = cut(_with_totals(_with_totals(cut(listed), "token", met=F.count("*")), "node", meets=F.sum("met")).drop("met"))
 
     nodes = in_play.select("node")
     component, links, enough, turn = nodes.withColumn("component", F.col("node")), None, in_play.count() / PIVOT_SHARE, 0
@@ -226,7 +226,8 @@ def _components(docs: DataFrame, percent: int) -> DataFrame:
             break
         component = connected_components(nodes, links)
         turn += 1
-    links = links.union(_verified(_all_pairs(_open_lists(entries, component).join(bitmaps.select("node", "outline"), "node"), percent), docs, bitmaps, percent))
+    rest = cut(_open_lists(entries, component))
+    links = links.union(_verified(_all_pairs(rest, bitmaps.select("node", "outline"), percent), docs, bitmaps, percent))
     component = connected_components(nodes, links)
 
     labelled = classes.join(component, "node", "left").select(*key, F.coalesce("component", "node").alias("component_id"))
@@ -244,31 +245,42 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
+def _with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """``rows`` with aggregates over the rows of each key. They are added up before the shuffle, and Spark splits the join of a frequent key."""
+    return rows.join(rows.groupBy(key).agg(*[c.alias(n) for n, c in totals.items()]), key)
+
+
 def _open_lists(entries: DataFrame, component: DataFrame) -> DataFrame:
     """Entries of the lists whose members still lie in more than one component."""
-    by_token = Window.partitionBy("token")
-    labelled = entries.join(component, "node")
-    spread = F.min("component").over(by_token) < F.max("component").over(by_token)
-    return labelled.withColumn("open", spread).filter("open").drop("open")
+    labelled = cut(entries.join(component, "node"))
+    return _with_totals(labelled, "token", low=F.min("component"), high=F.max("component")).filter("low < high").drop("low", "high")
 
 
 def _pivot_pairs(lists: DataFrame, turn: int, percent: int) -> DataFrame:
     """Every entry with its list's pivot: the member that meets most others. Later turns choose it from another eighth of the members."""
     passed_over = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(8)) > 0 if turn else F.lit(False)
-    pivot = F.min(F.struct(passed_over.alias("passed_over"), -F.col("meets"), "node", "n", "component")).over(Window.partitionBy("token"))
-    met = lists.withColumn("pivot", pivot).filter((F.col("pivot.component") != F.col("component")) & _sizes_fit(F.col("pivot.n"), F.col("n"), percent))
+    central = F.min(F.struct(passed_over.alias("passed_over"), -F.col("meets"), "node", "n", "component"))
+    met = _with_totals(cut(lists), "token", pivot=central).filter((F.col("pivot.component") != F.col("component")) & _sizes_fit(F.col("pivot.n"), F.col("n"), percent))
     return met.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
 
 
-def _all_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one list that lie in two components and whose sizes and outlines allow them to reach the threshold."""
+def _all_pairs(lists: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one list that lie in two components and whose sizes and outlines allow them to reach the threshold.
+
+    Near copies share most of their lists. Each entry knows which of its node's first
+    lists come before its own, so a pair that has met in one of those is passed over.
+    Pairs still meet in the first list that they share.
+    """
+    firsts = lists.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("token")), 1, FIRST_LISTS).alias("firsts"))
     words = range(OUTLINE_BITS // 64)
     # Shingles that share a bit with another of their set: as many more than the common bits can be common.
     hidden = F.col("n") - sum(F.bit_count(F.col("outline")[k]) for k in words)
-    sides = lists.select("token", "node", "n", "component", "outline", hidden.alias("hidden"))
+    before = F.filter("firsts", lambda t: t < F.col("token"))
+    sides = cut(lists.join(firsts, "node").join(outlines, "node").select("token", "node", "n", "component", "outline", hidden.alias("hidden"), before.alias("before")))
     a, b = sides.alias("a"), sides.alias("b")
     common = F.least("a.hidden", "b.hidden") + sum(F.bit_count(F.col("a.outline")[k].bitwiseAND(F.col("b.outline")[k])) for k in words)
     reach = common * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
     apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & apart & _sizes_fit(F.col("a.n"), F.col("b.n"), percent) & reach)
+    first_met = ~F.arrays_overlap("a.before", "b.before")
+    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & apart & _sizes_fit(F.col("a.n"), F.col("b.n"), percent) & first_met & reach)
     return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
