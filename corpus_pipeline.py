@@ -11,6 +11,9 @@ from nextbuy.llm import decontaminate, language_id, line_dedup, mixing, ngram_jo
 from nextbuy.llm.queries import source_weights
 from nextbuy.workspace import checkpoint_dir
 
+#: Share of a text that recurring lines make up at most; beyond it, the text is a copy of another.
+MOST_BOILERPLATE = 0.5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the corpus teaches; texts without letters or predicted by no language go."""
@@ -19,8 +22,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that an earlier document has."""
-    kept = line_dedup.drop_recurring_lines(docs)
+    """All documents, without lines that an earlier document has; copies stay whole for the next stage to judge."""
+    kept = line_dedup.drop_recurring_lines(docs, most_dropped=MOST_BOILERPLATE)
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

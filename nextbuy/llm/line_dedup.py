@@ -53,9 +53,14 @@ def _lines(docs: DataFrame) -> DataFrame:
     return parsed.filter(F.size("tokens") > 0).select("row_key", "place", "line", F.inline(template_keys(F.col("tokens"))))
 
 
-def drop_recurring_lines(docs: DataFrame) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, most_dropped: float = 1.0) -> DataFrame:
     """``docs`` with the lines that an earlier document already has taken out of ``text``.
 
+    A text that would lose more than ``most_dropped`` of its characters is not a
+    text with boilerplate but a copy. It keeps the lines of the document that it shares
+    most lines with and loses the others, as that document did, so that a search for
+    copies still finds the two alike. By default no text is taken for a copy.
+
     Documents come in the order of ``doc_id``; rows without one come last and
     count as one document, as do rows that share a ``doc_id``, so they don't
     take lines from each other. ``n_dropped`` counts the dropped lines. Every
@@ -71,17 +76,29 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     first = shared.filter((F.col("first") < F.col("last")) & enough).select("template", "first")
     late = lines.join(first, "template").filter("place > first")
 
+    find_copies = most_dropped < 1
+    if find_copies:
+        sources = late.groupBy("row_key", "first").agg(F.count("*").alias("n")).groupBy("row_key").agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("original"))
+        late = late.join(sources, "row_key").groupBy("row_key", "line").agg(F.bool_or(F.col("first") == F.col("original")).alias("copied"))
+
     # One bit per dropped line, so that a text of very many lines is still filtered in one pass.
     bit = F.expr(f"shiftleft(1L, line % {_WORD_BITS})")
-    words = late.groupBy("row_key", (F.col("line") / _WORD_BITS).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
-    packed = words.groupBy("row_key").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"), F.max("word").alias("most"))
-    dropped = packed.select(
-        F.col("row_key").alias("_row_key"),
-        F.transform(F.sequence(F.lit(0), "most"), lambda w: F.coalesce(F.element_at("words", w), F.lit(0))).alias("_dropped"),
-    )
+    bits = {"_dropped": F.bit_or(bit)} | ({"_strange": F.bit_or(F.when(F.col("copied"), 0).otherwise(bit))} if find_copies else {})
+    words = late.groupBy("row_key", (F.col("line") / _WORD_BITS).cast("int").alias("word")).agg(*[c.alias(n) for n, c in bits.items()])
+    packed = words.groupBy("row_key").agg(*[F.map_from_entries(F.collect_list(F.struct("word", n))).alias(n) for n in bits], F.max("word").alias("most"))
+    in_order = lambda n: F.transform(F.sequence(F.lit(0), "most"), lambda w: F.coalesce(F.element_at(n, w), F.lit(0))).alias(n)
+    dropped = packed.select(F.col("row_key").alias("_row_key"), *map(in_order, bits))
     joined = docs.drop("n_dropped").withColumn("_key", F.xxhash64("doc_id", "text")).join(dropped, F.col("_key") == F.col("_row_key"), "left")
-    place = lambda i: F.get("_dropped", (i / _WORD_BITS).cast("int"))
-    stays = lambda line, i: F.coalesce(F.getbit(place(i), i % _WORD_BITS), F.lit(0)) == 0
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(F.filter(F.split("text", "\n"), stays), "\n"))
-    n = F.aggregate(F.coalesce("_dropped", F.array().cast("array<long>")), F.lit(0), lambda total, w: total + F.bit_count(w))
-    return joined.withColumns({"text": text, "n_dropped": n}).drop("_key", "_row_key", "_dropped")
+
+    def without(lines: str) -> tuple[Column, Column]:
+        """The text without the lines whose bits are set, and their number."""
+        stays = lambda line, i: F.coalesce(F.getbit(F.get(lines, (i / _WORD_BITS).cast("int")), i % _WORD_BITS), F.lit(0)) == 0
+        text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(F.array_join(F.filter(F.split("text", "\n"), stays), "\n"))
+        return text, F.aggregate(F.coalesce(lines, F.array().cast("array<long>")), F.lit(0), lambda total, w: total + F.bit_count(w))
+
+    text, n = without("_dropped")
+    if find_copies:
+        joined = joined.withColumn("_copy", F.char_length(text) < F.char_length("text") * (1 - most_dropped))
+        joined = joined.withColumn("_dropped", F.when(F.col("_copy"), F.col("_strange")).otherwise(F.col("_dropped"))).drop("_copy", "_strange")
+    cleaned = joined.withColumns({"text": text, "n_dropped": n})
+    return cleaned.drop("_key", "_row_key", "_dropped")
