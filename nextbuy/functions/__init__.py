@@ -1,33 +1 @@
 """Column expressions shared by the jobs."""
-
-from nextbuy.functions.columns import (
-    compact_date,
-    dash_target,
-    decimal_amount,
-    feature_column,
-    iso_date,
-    label_column,
-    month_lag,
-    month_start,
-    nonempty,
-    split_field,
-    submission_line,
-    target_key,
-    trimmed_decimal,
-)
-
-__all__ = [
-    "compact_date",
-    "dash_target",
-    "decimal_amount",
-    "feature_column",
-    "iso_date",
-    "label_column",
-    "month_lag",
-    "month_start",
-    "nonempty",
-    "split_field",
-    "submission_line",
-    "target_key",
-    "trimmed_decimal",
-]

@@ -90,11 +90,6 @@ def dash_target(c: str | Column) -> Column:
     return F.translate(_col(c), ".", "-")
 
 
-def split_field(line: str | Column, i: int) -> Column:
-    """Field ``i`` (0-based) of a comma-separated line; NULL when the line is shorter."""
-    return F.get(F.split(_col(line), ",", -1), i)
-
-
 def submission_line(userid: str | Column, items: str | Column) -> Column:
     """``userid^items``."""
     return F.concat(_col(userid), F.lit("^"), _col(items))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextbuy.functions.columns import feature_column, label_column, month_lag, nonempty
+from nextbuy.functions.columns import feature_column, label_column, month_lag, month_start, nonempty
 
 # The modelled stores, the month whose orders label the training rows, and the feature lags.
 STORES = ["1", "2", "3", "4", "5", "6", "7", "8", "9", "10", "11", "12", "13"]
@@ -35,10 +35,15 @@ def store_views(view_log: DataFrame) -> DataFrame:
 
 
 def store_activity(orders: DataFrame, views: DataFrame) -> DataFrame:
-    """Decoded store orders and store views stacked with ``source``; rows without user or day dropped."""
+    """Store orders and views per user, store and month: ``source, userid, storeid, dates, n``; ``dates`` is the month's first day.
+
+    Rows without user or day are dropped. Everything the store model asks of the logs
+    is a matter of whole months, so a very active account is a few rows from here on.
+    """
     o = orders.select(F.lit("order").alias("source"), "userid", "storeid", "dates")
     v = views.select(F.lit("view").alias("source"), "userid", "storeid", "dates")
-    return o.unionByName(v).filter(nonempty("userid") & F.col("dates").isNotNull())
+    usable = o.unionByName(v).filter(nonempty("userid") & F.col("dates").isNotNull())
+    return usable.groupBy("source", "userid", "storeid", month_start("dates").alias("dates")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def store_lag_counts(activity: DataFrame, anchor: dt.date = LABEL_MONTH, lags=LAGS) -> DataFrame:
@@ -48,8 +53,7 @@ def store_lag_counts(activity: DataFrame, anchor: dt.date = LABEL_MONTH, lags=LA
         activity.filter((F.col("dates") >= F.lit(lo)) & (F.col("dates") < F.lit(hi)))
         .withColumn("lag", month_lag("dates", F.lit(anchor)))
         .filter(F.col("lag").isin(*lags))
-        .groupBy("userid", "storeid", "source", "lag")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .select("userid", "storeid", "source", "lag", "n")
     )
 
 

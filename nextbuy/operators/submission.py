@@ -40,3 +40,28 @@ def write_submission(lines: DataFrame, path: str) -> None:
     write_big5_lines(lines.select("userid", "line"), path, "line", order_by="userid")
 
 
+
+
+def checked_store_lines(lines: DataFrame, stores: list[str]) -> DataFrame:
+    """``text, userid, items, reason`` of written store lines (text, valid); ``reason`` says why a line is unreadable.
+
+    The last ``^`` parts the user from the stores, which are numbers joined with
+    commas, written as in ``stores``.
+    """
+    cut_at = F.char_length("text") - F.locate("^", F.reverse("text")) + 1
+    found = lines.withColumns({"userid": F.substring("text", F.lit(1), cut_at - 1), "items": F.split(F.substring("text", cut_at + 1, F.char_length("text")), ",")})
+    reason = (
+        F.when(~F.col("valid"), "not BIG5")
+        .when(~F.col("text").contains("^"), "no separator")
+        .when(F.col("userid") == "", "no user")
+        .when(~F.forall("items", lambda i: i.isin(*stores)), "not a store")
+    )
+    return found.select("text", "userid", "items", reason.alias("reason"))
+
+
+def score_store_lines(lines: DataFrame, actual: DataFrame) -> DataFrame:
+    """``userid, predicted, actual, hits``: stores per user in readable lines (userid, items) and in ``actual`` (userid, storeid)."""
+    predicted = lines.select("userid", F.explode("items").alias("storeid"), F.lit(True).alias("p"), F.lit(False).alias("a"))
+    pairs = predicted.union(actual.select("userid", "storeid", F.lit(False), F.lit(True))).groupBy("userid", "storeid").agg(F.max("p").alias("p"), F.max("a").alias("a"))
+    count = lambda condition, name: F.count_if(condition).alias(name)
+    return pairs.groupBy("userid").agg(count(F.col("p"), "predicted"), count(F.col("a"), "actual"), count(F.col("p") & F.col("a"), "hits"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nextbuy.functions.columns import label_column
+from nextbuy.functions.columns import label_column, nonempty
 from nextbuy.operators import bagging
 from nextbuy.operators.refine import decode_store_orders
 from nextbuy.operators.store_features import (
@@ -34,10 +34,11 @@ from nextbuy.operators.store_features import (
     store_training_table,
     store_views,
 )
-from nextbuy.operators.submission import store_flags, store_lines, write_submission
+from nextbuy.operators.submission import checked_store_lines, score_store_lines, store_flags, store_lines, write_submission
 from nextbuy.operators.trees import split_gains
 from nextbuy.plans.modeling import ForestSettings, confusion_matrix, fit_models, vote
 from nextbuy.sources import tables
+from nextbuy.sources.big5 import read_big5_lines
 from nextbuy.workspace import cut, new_run_id, output_root, sent_if_small, ship_code
 
 GROUP = "*"
@@ -304,12 +305,36 @@ def predict_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
+def _write_rule_submission(p: StorePredictor) -> tuple[DataFrame, str]:
+    spark = p.activity.sparkSession
+    lines = cut(store_lines(rule_predictions(p.scoring_table(), p.settings.stores)))
+    path = f"{output_root(spark)}/store_rule_submission/run={new_run_id()}/output.txt"
+    write_submission(lines, path)
+    return lines, path
+
+
 def store_submission_from_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submission wiring with a fixed rule instead of forests; writes BIG5 lines."""
+    return _write_rule_submission(_predictor(spark, data_dir))[0]
+
+
+def score_store_file(p: StorePredictor, path: str) -> DataFrame:
+    """Score a written store submission, whichever tool made it, against the orders of the predicted month.
+
+    Unreadable lines count for nothing and are set aside with the reason, under
+    ``quarantine/store_submission`` in the output root.
+    """
+    spark = p.activity.sparkSession
+    lines = cut(checked_store_lines(read_big5_lines(spark, path), p.settings.stores))
+    lines.filter("reason is not null").select("text", "reason").write.parquet(f"{output_root(spark)}/quarantine/store_submission/run={new_run_id()}")
+    actual = store_purchase_labels(p.activity, add_months(p.settings.label_month, 1)).filter(nonempty("storeid"))
+    return score_store_lines(lines.filter("reason is null"), actual)
+
+
+def score_submission_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rule's submission file, then score it from the file: predicted, actual and hit stores per user."""
     p = _predictor(spark, data_dir)
-    lines = cut(store_lines(rule_predictions(p.scoring_table(), p.settings.stores)))
-    write_submission(lines, f"{output_root(spark)}/store_rule_submission/run={new_run_id()}/output.txt")
-    return lines
+    return score_store_file(p, _write_rule_submission(p)[1])
 
 
 def store_model_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.operators import store_features as sf
 from nextbuy.operators.refine import decode_store_orders
+from nextbuy.operators.spend_forecast import forecast_spend, monthly_spend
 from nextbuy.plans.store import StorePredictor, StoreSettings
 from nextbuy.sources import tables
 
@@ -112,3 +113,10 @@ def prediction_stability(spark: SparkSession, data_dir: str, seeds: tuple[int, .
     per_store = found.groupBy("storeid").agg(F.count(F.lit(1)).alias("predicted_any"), F.count_if(F.col("times") == len(runs)).alias("predicted_all"))
     stores = spark.createDataFrame([(s,) for s in base.settings.stores], "storeid string")
     return stores.join(per_store, ["storeid"], "left").fillna(0).select("storeid", F.lit(base.scoring_table().count()).cast("bigint").alias("users"), "predicted_any", "predicted_all")
+
+
+def forecast_store_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user active from July to September is expected to spend in October, next to September and October."""
+    orders, _ = decode_store_orders(tables.store_order_lines(spark, data_dir))
+    monthly = monthly_spend(orders, sf.store_views(tables.store_view_log(spark, data_dir)))
+    return forecast_spend(monthly, sf.add_months(sf.LABEL_MONTH, 1))

@@ -8,7 +8,7 @@ is switched on only while the expressions are created (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.workspace import session_conf
@@ -40,6 +40,16 @@ def with_big5_bytes(df: DataFrame, c: str, out: str) -> DataFrame:
         return df.withColumn(out, F.encode(F.col(c), CHARSET))
 
 
+def read_big5_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``text, valid`` for every line of BIG5 text files that is not empty; see :func:`decode_checked`.
+
+    Spark's readers decode whole files, so each byte is first read as one character.
+    """
+    options = {"encoding": "ISO-8859-1", "sep": "\u0001", "quote": "", "escape": "", "lineSep": "\n", "maxCharsPerColumn": "-1"}
+    raw = spark.read.schema("value string").csv(path, **options)
+    return decode_checked(raw.select(F.encode("value", "ISO-8859-1").alias("line")), "line").drop("line")
+
+
 def write_big5_lines(df: DataFrame, path: str, line_col: str = "line", order_by: str | None = None) -> None:
     """Write one text line per row, BIG5-encoded, no header, in parallel part files.
 

@@ -7,7 +7,7 @@ import pytest
 
 from nextbuy.operators.store_features import feature_columns
 from nextbuy.plans import pattern_jobs, store_jobs
-from nextbuy.plans.store import StorePredictor
+from nextbuy.plans.store import StorePredictor, score_store_file
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +79,19 @@ def test_repeated_seed_changes_no_prediction(spark, data_root, predictor):
     assert {tuple(r) for r in same} == {(s, users, counts[s], counts[s]) for s in predictor.settings.stores}
 
 
+def test_written_lines_are_scored_from_the_file(predictor, bought, tmp_path):
+    # Lines made up for the test, with every kind of unreadable one.
+    users = sorted({u for _, u in bought})[:3]
+    a, b, c = users
+    lines = [f"{a}^1,2,2", f"{a}^3", f"{b}^13", "no separator", "^1", f"{b}^1,,2", f"{b}^01", f"{b}^14", f"{b}^", "", "x^y^5", "\u5546\u5e97^7"]
+    (tmp_path / "lines.txt").write_bytes(b"\n".join([*(x.encode("big5") for x in lines), b"\xff\xff^1"]) + b"\n")
+    predicted = {(a, "1"), (a, "2"), (a, "3"), (b, "13"), ("x^y", "5"), ("\u5546\u5e97", "7")}
+    month = predictor.activity.filter("source = 'order' and dates = '2015-10-01' and storeid <> ''").select("userid", "storeid").collect()
+    actual = {tuple(r) for r in month}
+    want = {u: tuple(sum(x[0] == u for x in s) for s in (predicted, actual, predicted & actual)) for u, _ in predicted | actual}
+    assert {r[0]: tuple(r[1:]) for r in score_store_file(predictor, str(tmp_path / "lines.txt")).collect()} == want
+
+
 def test_bundles_equal_a_count_of_all_subsets(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/odd/order_lines_raw.parquet").collect()
     baskets = defaultdict(set)
