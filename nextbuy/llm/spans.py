@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<kind: string, start: int, end: int, match: string>"
 
+#: Matches whose places are summed up together.
+RUN = 64
+
 
 def no_spans() -> Column:
     return F.array().cast(f"array<{SPAN}>")
@@ -18,16 +21,23 @@ def match_spans(kind: str, text: Column, pattern: str, only_if: str | None = Non
     ``only_if`` is a cheaper pattern that every text with a match of interest contains.
     """
     pieces, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-
-    def add(so_far: Column, both: Column) -> Column:
-        start = so_far["at"] + F.char_length(both["piece"])
-        end = start + F.char_length(both["match"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), both["match"].alias("match"))
+    lengths = F.zip_with(F.slice(pieces, 1, F.size(found)), found, lambda p, m: F.struct(F.char_length(p).alias("before"), m.alias("match")))
+    # Each step of a running sum copies its array, so sums run over runs of matches and then inside each.
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(found) - 1) / RUN).cast("int")), lambda k: F.slice(lengths, k * RUN + 1, RUN))
+    end_of = lambda at, m: at + m["before"] + F.char_length(m["match"])
+
+    def next_run(so_far: Column, run: Column) -> Column:
+        return F.struct(F.aggregate(run, so_far["at"], end_of).alias("at"), F.concat(so_far["starts"], F.array(so_far["at"])).alias("starts"))
+
+    def add(so_far: Column, m: Column) -> Column:
+        start = so_far["at"] + m["before"]
+        end = start + F.char_length(m["match"])
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), m["match"].alias("match"))
         return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
 
-    paired = F.zip_with(F.slice(pieces, 1, F.size(found)), found, lambda p, m: F.struct(p.alias("piece"), m.alias("match")))
-    spans = F.aggregate(paired, F.struct(F.lit(0).alias("at"), no_spans().alias("spans")), add, lambda x: x["spans"])
-    return F.when(text.rlike(only_if or pattern), spans).otherwise(no_spans())
+    starts = F.aggregate(runs, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), next_run, lambda x: x["starts"])
+    placed = F.zip_with(runs, starts, lambda run, at: F.aggregate(run, F.struct(at.alias("at"), no_spans().alias("spans")), add, lambda x: x["spans"]))
+    return F.when(text.rlike(only_if or pattern), F.when(F.size(found) > 0, F.flatten(placed)).otherwise(no_spans())).otherwise(no_spans())
 
 
 def joined(spans: Column) -> Column:
