@@ -16,12 +16,13 @@ deterministic.
 
 from __future__ import annotations
 
-import io
 import zlib
 
 import numpy as np
 
 TREES = 20
+#: A node of a serialized forest. All forests of a model are read before scoring, so their bytes are used as they are.
+_NODE = np.dtype([("feat", "<i4"), ("thr", "<f8"), ("left", "<i4"), ("right", "<i4"), ("cls", "i1")])
 
 
 def forest_seed(seed: int, *key) -> np.random.Generator:
@@ -206,20 +207,17 @@ def fit_forest(X: np.ndarray, y: np.ndarray, rng: np.random.Generator, n_trees:
         goes_left = X[rows, f[split][s]] <= t[split][s]
         node = np.where(goes_left, children[0::2][s], children[1::2][s])
     k = nodes.n
-    buf = io.BytesIO()
-    np.savez(
-        buf,
-        n_trees=np.asarray([n_trees]),
-        n_features=np.asarray([p]),
-        depth=np.asarray([depth]),
-        gains=gains,
-        feat=nodes.feat[:k],
-        thr=nodes.thr[:k],
-        left=nodes.left[:k],
-        right=nodes.right[:k],
-        cls=nodes.cls[:k],
-    )
-    return buf.getvalue()
+    packed = np.zeros(k, _NODE)
+    for name in _NODE.names:
+        packed[name] = getattr(nodes, name)[:k]
+    return np.array([n_trees, p, depth], "<i8").tobytes() + gains.astype("<f8").tobytes() + packed.tobytes()
+
+
+def _unpacked(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(trees, features, depth), the gains of the features, and the nodes of a serialized forest."""
+    head = np.frombuffer(blob, "<i8", 3)
+    gains = np.frombuffer(blob, "<f8", int(head[1]), 24)
+    return head, gains, np.frombuffer(blob, _NODE, offset=24 + 8 * len(gains))
 
 
 class Forest:
@@ -229,11 +227,9 @@ class Forest:
     """
 
     def __init__(self, blob: bytes):
-        with np.load(io.BytesIO(blob)) as z:
-            feat, thr, left, right, cls = (z[k] for k in ("feat", "thr", "left", "right", "cls"))
-            self.n_trees = int(z["n_trees"][0])
-            self.n_features = int(z["n_features"][0])
-            self.depth = int(z["depth"][0])
+        head, _, nodes = _unpacked(blob)
+        self.n_trees, self.n_features, self.depth = map(int, head)
+        feat, thr, left, right, cls = (nodes[name] for name in _NODE.names)
         leaf = feat < 0
         self_idx = np.arange(len(feat), dtype=np.int64)
         self.roots = np.arange(self.n_trees, dtype=np.int64)
@@ -253,13 +249,11 @@ def load_forest(blob: bytes) -> Forest:
 
 def split_gains(blob: bytes) -> np.ndarray:
     """Decrease in Gini impurity by splits on each feature, weighted by the share of examples split, over all trees."""
-    with np.load(io.BytesIO(blob)) as z:
-        return z["gains"]
+    return _unpacked(blob)[1]
 
 
 def node_count(blob: bytes) -> int:
-    with np.load(io.BytesIO(blob)) as z:
-        return int(len(z["feat"]))
+    return len(_unpacked(blob)[2])
 
 
 def predict_forest(forest: Forest, X: np.ndarray) -> np.ndarray:

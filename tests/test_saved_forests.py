@@ -11,6 +11,11 @@ def test_saved_forests_vote_as_fitted_and_ignore_later_targets(spark, data_root,
     fitted = {(r.target_id, r.userid, r.bags, r.votes, int(r.votes == r.bags)) for r in p.forest_votes().collect()}
     assert fitted and {tuple(r) for r in score_with_saved(p, str(tmp_path), run).collect()} == fitted
 
+    # Predictions look up support first; they equal the unanimous votes filtered by it afterwards.
+    agreed = {(user, target) for target, user, _, _, unanimous in fitted if unanimous}
+    supported = {(r.userid, r.target_id) for r in p.support().collect()}
+    assert agreed - supported and {tuple(r) for r in p.predictions().collect()} == agreed & supported
+
     # A made-up target that sorts before all others of its store would shift every place.
     new = p.views.filter("dates >= '2015-10-01'").limit(5).withColumns({"storeid": F.lit("2"), "catid_1": F.lit("!"), "catid_2": F.lit("!"), "target_id": F.lit("2.!.!"), "userid": F.lit("newcomer")})
     grown = CategoryPredictor(p.orders, p.views.unionByName(new))
