@@ -24,7 +24,9 @@ CONTEXT = 4
 #: About so many labelled texts are read to fit the trees, shared evenly by the languages.
 SAMPLE_TEXTS = 4000
 #: Bytes that are scored at once, so that memory does not follow the length of a text.
-PIECE = 1 << 21
+PIECE = 1 << 20
+#: Distinct contexts whose code lengths under all languages are worked out at once.
+CONTEXTS_AT_ONCE = 1 << 16
 #: Code length in bits per byte from which on no learned language predicts a text better than raw bytes would.
 REJECT_BITS = 8.0
 UNDETERMINED = "und"
@@ -104,7 +106,7 @@ class ContextTrees:
         def score() -> None:
             row = np.repeat([i for i, _ in waiting], [len(g) for _, g in waiting])
             place, distinct = pd.factorize(np.concatenate([g for _, g in waiting]))
-            bits = self.code_lengths(distinct)
+            bits = np.concatenate([self.code_lengths(distinct[at : at + CONTEXTS_AT_ONCE]) for at in range(0, len(distinct), CONTEXTS_AT_ONCE)])
             for k in range(len(self.languages)):
                 out[:, k] += np.bincount(row, bits[place, k], minlength=len(texts))
             waiting.clear()

@@ -65,3 +65,13 @@ def test_odd_texts_and_clashing_columns(make):
     assert li.fit(make([], "doc_id long, text string, lang string")) is None
     assert {r.lang_pred for r in li.identify(df, None).collect()} == {"und"}
     assert li.identify(df.limit(0), trees).count() == 0
+
+
+def test_memory_does_not_follow_the_number_of_distinct_contexts(monkeypatch):
+    counts = pd.DataFrame({"lang": ["en", "de"], "gram": [1, 2], "n": [1, 1]})
+    trees, sizes = li.ContextTrees.from_counts(counts), []
+    whole = li.ContextTrees.code_lengths
+    monkeypatch.setattr(li.ContextTrees, "code_lengths", lambda self, grams: sizes.append(len(grams)) or whole(self, grams))
+    text = np.random.default_rng(1).integers(97, 123, 300_000).astype(np.uint8).tobytes()
+    assert trees.text_bits([text, b""]).shape == (2, 2)
+    assert len(sizes) > 1 and max(sizes) <= 1 << 16
