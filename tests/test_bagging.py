@@ -141,8 +141,18 @@ def test_votes_equal_every_forest_asked_alone(spark):
     assert read(vote(udf.drop("wanted"), models, unanimous=True)) == all_agree and 0 < len(all_agree) < 60
     asked = {(f"T{u[0]}", u[1]) for u in users if "other" not in u[5]}
     assert read(vote(udf, models, unanimous=True)) == {k: v for k, v in all_agree.items() if k in asked}
-    # One forest in each broadcast: several passes add up.
+    # One forest in each task: their votes add up.
     vectors = udf.groupBy("grp", "vid").agg(F.first("idx").alias("idx"), F.first("val").alias("val"))
     for unanimous in (False, True):
         once, often = (voting.votes_for_vectors(vectors, models, unanimous, nodes=n) for n in (10**9, 1))
         assert sorted(once.select("vid", "target", "votes").collect()) == sorted(often.select("vid", "target", "votes").collect())
+
+
+def test_votes_do_not_depend_on_how_many_vectors_are_sent_at_once(spark):
+    from nextbuy.operators import voting
+
+    models = bagging.fit_bag_forests(made_up_bags(spark), 7).cache()
+    rows = [(g, f"{a}{b}", [0, 2], [float(a), float(b)]) for g in ("g1", "g2") for a in range(1, 4) for b in range(1, 4)] + [("g1", "none", [], []), ("g3", "11", [0], [1.0])]
+    vectors = spark.createDataFrame(rows, "grp string, vid string, idx array<int>, val array<double>")
+    whole, parts = (sorted(voting.votes_for_vectors(vectors, models, most=n).collect()) for n in (1000, 4))
+    assert whole == parts and len(whole) == 19
