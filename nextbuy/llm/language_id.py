@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,9 @@ CONTEXT = 4
 #: About so many labelled texts are read to fit the trees, shared evenly by the languages.
 SAMPLE_TEXTS = 4000
 #: Bytes that are scored at once, so that memory does not follow the length of a text.
-PIECE = 1 << 20
+PIECE = 1 << 19
+#: Texts that are taken out of a batch at once.
+TEXTS_AT_ONCE = 400
 #: Distinct contexts whose code lengths under all languages are worked out at once.
 CONTEXTS_AT_ONCE = 1 << 16
 #: Code length in bits per byte from which on no learned language predicts a text better than raw bytes would.
@@ -151,6 +154,20 @@ def fit(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ContextTrees |
     return ContextTrees.from_counts(counts) if len(counts) else None
 
 
+def judge(texts: list[str | None], trees: ContextTrees | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and bits per byte of every text, as :func:`identify` explains them; NaN for no code length."""
+    words = [letters(t) for t in texts]
+    lang, score, per_byte = np.full(len(words), UNDETERMINED, object), np.zeros(len(words)), np.full(len(words), np.nan)
+    rows = np.array([i for i, w in enumerate(words) if w and trees is not None], int)
+    if len(rows):
+        bits = trees.text_bits([words[i] for i in rows])
+        best = bits.min(axis=1)
+        lang[rows] = np.array(trees.languages, object)[bits.argmin(axis=1)]
+        score[rows] = 1 / np.exp2(np.maximum(best[:, None] - bits, -1000)).sum(axis=1)
+        per_byte[rows] = best / [len(words[i]) + 1 for i in rows]
+    return lang, score, per_byte
+
+
 def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``bits_per_byte`` to the rows of ``docs``, judged by ``text`` alone.
 
@@ -163,18 +180,13 @@ def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
     ship_code(spark)
     shared = spark.sparkContext.broadcast(trees)
 
-    @F.pandas_udf("lang string, score double, bits double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        words = [letters(t) for t in texts]
-        out = pd.DataFrame({"lang": [UNDETERMINED] * len(words), "score": 0.0, "bits": np.nan}, index=texts.index)
-        rows = np.array([i for i, w in enumerate(words) if w and shared.value is not None], int)
-        if len(rows):
-            bits = shared.value.text_bits([words[i] for i in rows])
-            best = bits.min(axis=1)
-            out.iloc[rows, 0] = np.array(shared.value.languages, object)[bits.argmin(axis=1)]
-            out.iloc[rows, 1] = 1 / np.exp2(np.maximum(best[:, None] - bits, -1000)).sum(axis=1)
-            out.iloc[rows, 2] = best / [len(words[i]) + 1 for i in rows]
-        return out
+    @F.arrow_udf("lang string, score double, bits double")
+    def predict(texts: pa.Array) -> pa.Array:
+        # A batch may hold tens of megabytes of text; it stays as it came and is read in small parts.
+        parts = [judge(texts.slice(at, TEXTS_AT_ONCE).to_pylist(), shared.value) for at in range(0, len(texts), TEXTS_AT_ONCE)]
+        types = (pa.string(), pa.float64(), pa.float64())
+        columns = zip(*parts) if parts else ([], [], [])
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(c) if parts else [], t) for c, t in zip(columns, types)], ["lang", "score", "bits"])
 
     bits = F.when(~F.isnan("_language.bits"), F.col("_language.bits"))
     return (

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -75,3 +77,15 @@ def test_memory_does_not_follow_the_number_of_distinct_contexts(monkeypatch):
     text = np.random.default_rng(1).integers(97, 123, 300_000).astype(np.uint8).tobytes()
     assert trees.text_bits([text, b""]).shape == (2, 2)
     assert len(sizes) > 1 and max(sizes) <= 1 << 16
+
+
+def test_memory_of_scoring_stays_small():
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("abcdefghij"), 5)) for _ in range(3000)]  # made-up words
+    trees = li.ContextTrees.from_counts(pd.DataFrame([("a", int(g), 1) for w in words for part in li.contexts(w.encode()) for g in part], columns=["lang", "gram", "n"]))
+    texts = [" ".join(rng.choice(words, 2000)).encode() for _ in range(200)]
+    tracemalloc.start()
+    trees.text_bits(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
