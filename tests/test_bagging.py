@@ -156,3 +156,8 @@ def test_votes_do_not_depend_on_how_many_vectors_are_sent_at_once(spark):
     vectors = spark.createDataFrame(rows, "grp string, vid string, idx array<int>, val array<double>")
     whole, parts = (sorted(voting.votes_for_vectors(vectors, models, most=n).collect()) for n in (1000, 4))
     assert whole == parts and len(whole) == 19
+
+
+def test_models_carry_the_split_gains_of_their_forests(spark):
+    models = bagging.fit_bag_forests(made_up_bags(spark), 7).collect()
+    assert models and all(r.gains == trees.split_gains(bytes(r.model)).tolist() for r in models)
