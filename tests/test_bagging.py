@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from nextbuy.operators import bagging, trees
+from nextbuy.plans import modeling
+from nextbuy.workspace import session_conf
 
 
 def toy_examples(spark, n_neg=60, n_pos=6):
@@ -161,3 +163,16 @@ def test_votes_do_not_depend_on_how_many_vectors_are_sent_at_once(spark):
 def test_models_carry_the_split_gains_of_their_forests(spark):
     models = bagging.fit_bag_forests(made_up_bags(spark), 7).collect()
     assert models and all(r.gains == trees.split_gains(bytes(r.model)).tolist() for r in models)
+
+
+def test_bags_of_a_single_group_meet_their_feature_count_without_a_cartesian_product(spark, monkeypatch, capsys):
+    ex, pos = toy_examples(spark)
+    es = bagging.example_set(ex, pos)
+    members = es.members.select(F.lit("g").alias("grp"), F.lit("T").alias("target"), F.lit(1).alias("bag"), "vid", "ex", F.col("ex").startswith("p").cast("int").alias("label"), F.lit(33).alias("k"))
+    cut = modeling.cut
+    monkeypatch.setattr(modeling, "cut", lambda df: (df.explain(), cut(df))[1])
+    sizes = spark.createDataFrame([("g", 2)], "grp string, n_features int")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):  # as for tables too large to be sent by themselves
+        assert modeling.fit_models(members, es, sizes, modeling.ForestSettings()).count() == 1
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "CartesianProduct" not in plans
