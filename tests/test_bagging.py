@@ -176,3 +176,15 @@ def test_bags_of_a_single_group_meet_their_feature_count_without_a_cartesian_pro
         assert modeling.fit_models(members, es, sizes, modeling.ForestSettings()).count() == 1
     plans = capsys.readouterr().out
     assert "Physical Plan" in plans and "CartesianProduct" not in plans
+
+
+def test_only_vectors_with_a_positive_smallest_example_are_looked_up(spark):
+    # 200 examples share one vector. The two smallest bought A, the second one also every other target.
+    ex = spark.createDataFrame([("g", f"e{i:03d}", "v", [0], [1.0]) for i in range(200)], "grp string, ex string, vid string, idx array<int>, val array<double>")
+    others = [f"T{i}" for i in range(20)]
+    pos = spark.createDataFrame([("g", "e000", "A"), ("g", "e001", "A")] + [("g", "e001", t) for t in others], "grp string, ex string, target string")
+    es = bagging.example_set(ex, pos)
+    drawn = spark.createDataFrame([("g", t, 1, "v", "e000") for t in ["A", *others]], "grp string, target string, bag int, vid string, rep string")
+    assert [r.target for r in bagging.positive_representatives(es, drawn).collect()] == ["A"]
+    found = {r.target: r.ex for r in bagging.negative_representatives(es, drawn, pos).collect()}
+    assert found == {"A": "e002"} | dict.fromkeys(others, "e000")
