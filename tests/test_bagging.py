@@ -188,3 +188,17 @@ def test_only_vectors_with_a_positive_smallest_example_are_looked_up(spark):
     assert [r.target for r in bagging.positive_representatives(es, drawn).collect()] == ["A"]
     found = {r.target: r.ex for r in bagging.negative_representatives(es, drawn, pos).collect()}
     assert found == {"A": "e002"} | dict.fromkeys(others, "e000")
+
+
+def test_later_forests_only_see_vectors_that_the_first_one_votes_for(spark, monkeypatch):
+    from nextbuy.operators import voting
+
+    models = bagging.fit_bag_forests(made_up_bags(spark), 7).filter("grp = 'g1'").cache()
+    cells = [[float(a), float(b), float(c)] for a in range(1, 4) for b in range(1, 4) for c in range(1, 4)]
+    vectors = spark.createDataFrame([("g1", str(x), [0, 1, 2], x) for x in cells], "grp string, vid string, idx array<int>, val array<double>")
+    seen, blocks = [], voting._blocks
+    monkeypatch.setattr(voting, "_blocks", lambda df, most: (seen.append({r.vid for r in df.select("vid").collect()}), blocks(df, most))[1])
+    voting.votes_for_vectors(vectors, models, unanimous=True).collect()
+    first = trees.load_forest(bytes(models.filter("bag = 1").first().model))
+    chosen = {str(x) for x, yes in zip(cells, trees.predict_forest(first, np.array(cells))) if yes}
+    assert seen == [{str(x) for x in cells}, chosen] and 0 < len(chosen) < len(cells)
